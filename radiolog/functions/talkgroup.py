@@ -39,3 +39,12 @@ def talkgroup(dest_group, aliases=TALKGROUP_ALIASES) -> Column:
     for old, new in aliases:
         out = F.replace(out, F.lit(old), F.lit(new))
     return out
+
+
+def talkgroup_sql(column: str) -> str:
+    """The talkgroup rule as a SQL expression (DuckDB / RE2 dialect), built from the
+    same suffix pattern and alias list; used by reference queries in tests."""
+    expr = f"regexp_replace({column}, '(?is)(~2)?(-[0-9]+|\\.CC(\\..*)?)$', '')"
+    for old, new in TALKGROUP_ALIASES:
+        expr = f"replace({expr}, '{old}', '{new}')"
+    return expr

@@ -291,3 +291,118 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
         .parquet(target)
     )
     return sources.read_calls(spark, target)
+
+
+# Reference SQL (DuckDB) of the jobs above, over views named after the tables.
+# ``{start}`` is the window's lower bound and ``{as_of}`` a reference instant, both
+# as UTC text; the talkgroup rule is spliced in as ``{tg}``.
+
+TALKGROUP_NAMES_SQL = """
+SELECT dest_group, {tg} AS talkgroup, count(*) AS n_calls FROM call_log GROUP BY dest_group
+"""
+
+TALKGROUP_ACTIVITY_SQL = """
+SELECT max(time) AS last_heard, count(*) AS n_calls, {tg} AS talkgroup
+FROM call_log WHERE time > TIMESTAMPTZ '{start}+00'
+GROUP BY talkgroup ORDER BY last_heard DESC, talkgroup
+"""
+
+RECENT_CALLS_SQL = """
+SELECT time, duration, source_peer, {tg} AS talkgroup, radio_id
+FROM call_log WHERE time > TIMESTAMPTZ '{start}+00'
+ORDER BY time, source_peer, source_radio, dest_group
+"""
+
+TALKGROUP_CALLS_SQL = """
+SELECT time, duration, source_peer, {tg} AS talkgroup, radio_id
+FROM call_log WHERE time > TIMESTAMPTZ '{start}+00' AND lower({tg}) = lower('{talkgroup}')
+ORDER BY time, source_peer, source_radio, dest_group
+"""
+
+CURRENT_USERS_CTE = """
+current_users AS (
+  SELECT radio_id, callsign, name, surname, city, state, country, remarks, updated_ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY radio_id ORDER BY updated_ts DESC, id DESC) AS rn
+        FROM id_history) WHERE rn = 1)
+"""
+
+RECENT_CALLS_WITH_USERS_SQL = """
+WITH {current_users}
+SELECT c.time, c.duration, c.source_peer, {tg_c} AS talkgroup, c.radio_id,
+       CASE WHEN c.radio_id <> -1 THEN u.callsign END AS callsign,
+       CASE WHEN c.radio_id <> -1 THEN u.name END AS name
+FROM call_log c LEFT JOIN current_users u ON c.radio_id = u.radio_id
+WHERE c.time > TIMESTAMPTZ '{start}+00'
+ORDER BY c.time, c.source_peer, c.source_radio, c.dest_group
+"""
+
+CALLS_BY_RADIO_SQL = """
+SELECT time, duration, source_peer, dest_group, radio_id FROM call_log
+WHERE radio_id = {radio_id} AND radio_id IN (SELECT radio_id FROM id_history)
+ORDER BY time DESC, source_peer, source_radio, dest_group LIMIT {limit}
+"""
+
+RADIO_ACTIVITY_SQL = """
+SELECT radio_id, count(*) AS n_calls, min(time) AS first_heard, max(time) AS last_heard,
+       count(DISTINCT {tg}) AS n_talkgroups, sum(duration::DOUBLE) AS airtime
+FROM call_log GROUP BY radio_id
+"""
+
+BRIDGE_DAILY_VOLUME_SQL = """
+SELECT cbridge, CAST(time AT TIME ZONE 'UTC' AS DATE) AS call_date, count(*) AS n_calls,
+       count(DISTINCT CASE WHEN radio_id > 0 THEN radio_id END) AS n_radios
+FROM call_log GROUP BY ALL
+"""
+
+SITE_SIGNAL_QUALITY_SQL = """
+SELECT site, count(*) AS n_calls, count(r) AS n_rssi, avg(r) AS avg_rssi, min(r) AS min_rssi, avg(l) AS avg_loss
+FROM (SELECT site, CASE WHEN lower(CAST(rssi AS VARCHAR)) = 'nan' THEN NULL ELSE rssi END AS r,
+             CASE WHEN lower(CAST(loss_rate AS VARCHAR)) = 'nan' THEN NULL ELSE loss_rate END AS l FROM call_log)
+GROUP BY site
+"""
+
+TOP_TALKERS_SQL = """
+WITH {current_users},
+counts AS (SELECT radio_id, count(*) AS n_calls FROM call_log
+           WHERE time > TIMESTAMPTZ '{start}+00' AND radio_id > 0 GROUP BY radio_id),
+ranked AS (SELECT radio_id, n_calls, row_number() OVER (ORDER BY n_calls DESC, radio_id) AS rank FROM counts)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.radio_id, r.n_calls, u.callsign
+FROM ranked r LEFT JOIN current_users u ON r.radio_id = u.radio_id
+WHERE r.rank <= 10 ORDER BY r.rank
+"""
+
+TALKGROUP_RADIOS_SQL = """
+SELECT {tg} AS talkgroup, count(DISTINCT CASE WHEN radio_id > 0 THEN radio_id END) AS n_radios,
+       count(*) AS n_calls
+FROM call_log GROUP BY talkgroup
+"""
+
+PEER_ACTIVITY_SQL = """
+SELECT peer_id, count(*) AS n_calls, count(DISTINCT CASE WHEN radio_id > 0 THEN radio_id END) AS n_radios,
+       max(time) AS last_heard, count(DISTINCT source_peer) AS n_labels
+FROM call_log WHERE time > TIMESTAMPTZ '{start}+00' GROUP BY peer_id
+"""
+
+TALKGROUP_ACTIVITY_DAILY_SQL = """
+SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS call_date, {tg} AS talkgroup, count(*) AS n_calls,
+       count(DISTINCT CASE WHEN radio_id > 0 THEN radio_id END) AS n_radios, max(time) AS last_heard
+FROM call_log GROUP BY ALL
+"""
+
+FUTURE_DATED_CALLS_SQL = """
+SELECT id, time, radio_id, dest_group, cbridge,
+       ((time AT TIME ZONE 'America/Los_Angeles') - INTERVAL 1 YEAR) AT TIME ZONE 'America/Los_Angeles' AS time_back
+FROM call_log WHERE time > TIMESTAMPTZ '{as_of}+00'
+"""
+
+UNREGISTERED_HEARD_RADIOS_SQL = """
+SELECT radio_id, count(*) AS n_calls, min(time) AS first_heard, max(time) AS last_heard
+FROM call_log WHERE radio_id > 0 AND radio_id NOT IN (SELECT radio_id FROM id_history)
+GROUP BY radio_id
+"""
+
+MATERIALIZE_CALL_TABLE_SQL = """
+SELECT time, duration, source_peer, peer_id, source_radio, radio_id, dest_group, {tg} AS talkgroup,
+       site, rssi, loss_rate, cbridge, CAST(time AT TIME ZONE 'UTC' AS DATE) AS call_date
+FROM call_log
+"""

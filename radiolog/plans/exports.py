@@ -176,3 +176,57 @@ def export_contact_bundle(spark: SparkSession, root: str, out_dir: str | None =
     return spark.createDataFrame(
         [("tyt", n), ("anytone", n + 1), ("roster_json", 1)], "kind string, n_lines bigint"
     )
+
+
+# Reference SQL (DuckDB) of the export jobs, over views named after the tables.
+# ``{heard}`` is the last-heard-users CTE, ``{title}`` renders title case of ``{{c}}``.
+
+TITLE_CASE_SQL = (
+    "CASE WHEN {c} IS NULL THEN NULL ELSE array_to_string(list_transform("
+    "regexp_extract_all({c}, '[\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+'), "
+    "lambda r: CASE WHEN regexp_matches(r, '^[\\p{{L}}\\p{{N}}]') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') END"
+)
+
+CSV_FIELD_SQL = (
+    "CASE WHEN {c} IS NULL THEN '' WHEN {c} = '' OR regexp_matches({c}, '[,\"\\r\\n]') "
+    "THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"
+)
+
+CONTACTS_SQL = """
+WITH {heard}
+SELECT radio_id, upper(callsign) AS callsign, coalesce({title_name}, '') {initial} AS name,
+       {title_city} AS city, {title_state} AS state, {title_country} AS country, last_heard
+FROM heard_users WHERE callsign IS NOT NULL AND callsign <> ''
+"""
+
+TYT_CONTACTS_CSV_SQL = """
+WITH {contacts}
+SELECT CAST(row_number() OVER (ORDER BY last_heard DESC, radio_id) AS INTEGER) AS line_no,
+       concat_ws(',', CAST(radio_id AS VARCHAR), {f_callsign}, {f_name}, {f_city}, {f_state}, '', {f_country}) AS line
+FROM contacts
+"""
+
+ANYTONE_CONTACTS_CSV_SQL = """
+WITH {contacts}
+SELECT 1 AS line_no, 'No.,Radio ID,Callsign,Name,City,State,Country,Remarks,Call Type,Call Alert' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY last_heard DESC, radio_id) AS INTEGER),
+       concat_ws(',', CAST(row_number() OVER (ORDER BY last_heard DESC, radio_id) AS VARCHAR), CAST(radio_id AS VARCHAR),
+                 {f_callsign}, {f_name}, {f_city}, {f_state}, {f_country}, '', 'Private Call', 'None')
+FROM contacts
+"""
+
+JSON_TIME_SQL = "strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+ROSTER_JSON_EXPORT_SQL = """
+WITH {heard}
+SELECT '[' || coalesce(string_agg(CAST(json_object('radio_id', radio_id, 'callsign', callsign, 'name', name,
+         'city', city, 'state', state, 'country', country, 'last_heard', {json_time}) AS VARCHAR), ','
+         ORDER BY last_heard DESC, radio_id), '') || ']' AS json
+FROM heard_users
+"""
+
+TALKGROUP_ACTIVITY_JSON_SQL = """
+SELECT talkgroup, CAST(json_object('last_heard', {json_time}, 'n_calls', n_calls, 'talkgroup', talkgroup) AS VARCHAR) AS json
+FROM ({activity})
+"""

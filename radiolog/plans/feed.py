@@ -305,3 +305,82 @@ def ingest_frames(spark: SparkSession, root: str, target: str | None = None) ->
         f"{target}/call_rejects",
         [sources.table_path(root, "call_log")],
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over views named after the tables.
+
+FRAME_SPLIT_CTE = """
+split0 AS (SELECT cbridge, fetched_at, string_split(body, chr(8)) AS p FROM frames WHERE contains(body, chr(8))),
+split1 AS (SELECT cbridge, fetched_at, string_split(p[2], chr(9)) AS items,
+                  CASE WHEN contains(p[1], '&nbsp;' || chr(11) || ' ' || chr(11)) THEN []::VARCHAR[]
+                       ELSE string_split(p[1], chr(9)) END AS act
+           FROM split0),
+split AS (SELECT cbridge, fetched_at, items[1] AS update_number, act, items[2:] AS done,
+                 len(list_filter(act || items[2:], lambda r: len(string_split(r, chr(11))) < 8)) > 0 AS short
+          FROM split1),
+recs AS (
+  SELECT cbridge, fetched_at, update_number, 'active' AS status, CAST(i AS INTEGER) AS pos, act[i + 1] AS rec, short
+  FROM split CROSS JOIN LATERAL (SELECT unnest(range(len(act))) AS i)
+  UNION ALL
+  SELECT cbridge, fetched_at, update_number, 'done' AS status, CAST(i AS INTEGER) AS pos, done[i + 1] AS rec, short
+  FROM split CROSS JOIN LATERAL (SELECT unnest(range(len(done))) AS i)),
+fields AS (SELECT *, string_split(rec, chr(11)) AS fl FROM recs)
+"""
+
+FRAME_RECORDS_SQL = """
+WITH {frame_split}
+SELECT cbridge, fetched_at, update_number, status, pos, CAST(len(fl) AS INTEGER) AS n_fields,
+       fl[1] AS f_time, fl[2] AS f_duration, fl[3] AS f_source_peer, fl[4] AS f_source_radio,
+       fl[5] AS f_dest_group, fl[6] AS f_rssi, fl[7] AS f_site, fl[8] AS f_loss_rate
+FROM fields
+"""
+
+FRAME_ACTIVITY_SQL = """
+WITH {frame_split}
+SELECT cbridge, fetched_at, update_number, CAST(len(act) AS INTEGER) AS n_active, CAST(len(done) AS INTEGER) AS n_done,
+       len(act) > 0 OR len(done) > 0 AS busy
+FROM split WHERE NOT short
+"""
+
+INGEST_LOG_ROWS_SQL = """
+WITH {frame_split}
+SELECT cbridge, fetched_at AS time, {cursor} AS update_number
+FROM split WHERE NOT short AND len(done) > 0 AND {cursor} IS NOT NULL
+"""
+
+DMR_IDS_SQL = """
+WITH {frame_split},
+labels AS (SELECT DISTINCT unnest([fl[3], fl[4]]) AS label FROM fields)
+SELECT label, CASE WHEN regexp_matches(label, '[0-9]{{4,}}')
+                   THEN TRY_CAST(regexp_extract(label, '[0-9]{{4,}}', 0) AS INTEGER) ELSE -1 END AS dmr_id
+FROM labels WHERE label IS NOT NULL
+"""
+
+_WS_SQL = "[\\t\\n\\v\\f\\r \\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]"
+_NUM_SQL = "[+-]?(?:Infinity|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+
+SIGNAL_METRICS_SQL = (
+    """
+WITH {frame_split},
+texts AS (SELECT DISTINCT field, text FROM (
+            SELECT 'duration' AS field, fl[2] AS text FROM fields WHERE status = 'done'
+            UNION ALL SELECT 'rssi', fl[6] FROM fields WHERE status = 'done'
+            UNION ALL SELECT 'loss_rate', fl[8] FROM fields WHERE status = 'done') WHERE text IS NOT NULL)
+SELECT field, text,
+  CASE field
+    WHEN 'duration' THEN CAST(TRY_CAST(nullif(regexp_extract(text, '^"""
+    + _WS_SQL + "*(" + _NUM_SQL + ")" + _WS_SQL + """*$', 1), '') AS FLOAT) AS DOUBLE)
+    WHEN 'rssi' THEN coalesce(TRY_CAST(nullif(regexp_extract(text, '^"""
+    + _WS_SQL + "*(" + _NUM_SQL + """)', 1), '') AS DOUBLE), 'NaN'::DOUBLE)
+    ELSE coalesce(TRY_CAST(nullif(regexp_extract(regexp_replace(text, '%', ''), '^"""
+    + _WS_SQL + "*(" + _NUM_SQL + """)', 1), '') AS DOUBLE), 'NaN'::DOUBLE)
+  END AS value
+FROM texts
+"""
+)
+
+RESUME_CURSOR_SQL = """
+SELECT cbridge, time, update_number FROM (
+  SELECT *, row_number() OVER (PARTITION BY cbridge ORDER BY time DESC, id DESC) AS rn FROM cursor_log)
+WHERE rn = 1
+"""

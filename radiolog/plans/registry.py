@@ -239,3 +239,142 @@ def operator_radio_groups(spark: SparkSession, root: str, max_rounds: int = 100)
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, on="label").select("radio_id", F.col("label").alias("group_id"), "group_size")
+
+
+# Reference SQL (DuckDB) of the jobs above, over views named after the tables.
+# ``{current_users}`` is the current-registration CTE of :mod:`radiolog.plans.calls`.
+
+INT32_TEXT_SQL = "TRY_CAST(nullif(regexp_extract({c}, '^[\\t\\n\\v\\f\\r ]*([+-]?[0-9]+)[\\t\\n\\v\\f\\r ]*$', 1), '') AS INTEGER)"
+
+CURRENT_USERS_SQL = """
+WITH {current_users} SELECT * FROM current_users
+"""
+
+USERS_AS_OF_SQL = """
+SELECT radio_id, callsign, name, surname, city, state, country, remarks, updated_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY radio_id ORDER BY updated_ts DESC, id DESC) AS rn
+      FROM id_history WHERE updated_ts <= TIMESTAMPTZ '{as_of}+00') WHERE rn = 1
+"""
+
+USER_BY_ID_SQL = """
+WITH {current_users}
+SELECT radio_id, callsign, name, city, state, country FROM current_users WHERE radio_id = {radio_id}
+"""
+
+CHANGED_ID_HISTORY_SQL = """
+SELECT * FROM id_history
+WHERE radio_id IN (
+  SELECT radio_id FROM id_history
+  WHERE radio_id IN (SELECT radio_id FROM id_history GROUP BY radio_id HAVING count(*) > 1)
+    AND updated_ts >= TIMESTAMPTZ '{start}+00')
+ORDER BY radio_id, id
+"""
+
+RADIOS_WITH_CHANGES_SQL = """
+SELECT radio_id, count(*) AS n_versions, min(updated_ts) AS first_ts, max(updated_ts) AS last_ts,
+       count(DISTINCT callsign) AS n_callsigns
+FROM id_history GROUP BY radio_id HAVING count(*) > 1
+"""
+
+CALLSIGN_RADIO_COUNTS_SQL = """
+WITH {current_users}
+SELECT callsign, count(*) AS n_radios, list(radio_id ORDER BY radio_id) AS radio_ids
+FROM current_users WHERE callsign <> '' GROUP BY callsign
+"""
+
+LAST_HEARD_USERS_SQL = """
+WITH {current_users},
+heard AS (SELECT radio_id, max(time) AS last_heard FROM call_log WHERE radio_id > 0 GROUP BY radio_id)
+SELECT h.radio_id, h.last_heard, u.callsign, u.name, u.surname, u.city, u.state, u.country, u.remarks
+FROM heard h LEFT JOIN current_users u ON h.radio_id = u.radio_id
+"""
+
+ROSTER_SQL = """
+WITH {current_users},
+heard AS (SELECT radio_id, max(time) AS last_heard FROM call_log WHERE radio_id > 0 GROUP BY radio_id)
+SELECT h.radio_id, u.callsign, u.name, u.city, u.state, u.country, h.last_heard
+FROM heard h LEFT JOIN current_users u ON h.radio_id = u.radio_id
+ORDER BY h.last_heard DESC, h.radio_id
+"""
+
+REGISTRY_ROWS_CTE = """
+registry_rows AS (
+  SELECT load_no, pos, loaded_at, {radio_id} AS radio_id, callsign,
+         nullif(name, '') AS name, nullif(surname, '') AS surname, nullif(city, '') AS city,
+         nullif(state, '') AS state, nullif(country, '') AS country, nullif(remarks, '') AS remarks
+  FROM registry_entries)
+"""
+
+REGISTRY_ROWS_SQL = """
+WITH {registry_rows} SELECT * FROM registry_rows
+"""
+
+REGISTRY_REJECTS_CTE = """
+registry_rejects AS (
+  SELECT load_no, pos, radio_id, callsign,
+         CASE WHEN {radio_id} IS NULL THEN 'bad_radio_id'
+              WHEN callsign IS NULL OR length(callsign) > 16 THEN 'bad_callsign' END AS reason
+  FROM registry_entries
+  WHERE {radio_id} IS NULL OR callsign IS NULL OR length(callsign) > 16)
+"""
+
+REGISTRY_REJECTS_SQL = """
+WITH {registry_rejects} SELECT * FROM registry_rejects
+"""
+
+REGISTRY_LOAD_DIFF_SQL = """
+WITH {current_users}, {registry_rows},
+snap AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY radio_id ORDER BY pos DESC) AS rn
+                        FROM registry_rows WHERE load_no = {load_no} AND radio_id IS NOT NULL) WHERE rn = 1)
+SELECT coalesce(s.radio_id, u.radio_id) AS radio_id,
+       CASE WHEN u.radio_id IS NULL THEN 'new'
+            WHEN s.radio_id IS NULL THEN 'absent'
+            WHEN coalesce(s.callsign, '') = coalesce(u.callsign, '') AND coalesce(s.name, '') = coalesce(u.name, '')
+             AND coalesce(s.surname, '') = coalesce(u.surname, '') AND coalesce(s.city, '') = coalesce(u.city, '')
+             AND coalesce(s.state, '') = coalesce(u.state, '') AND coalesce(s.country, '') = coalesce(u.country, '')
+             AND coalesce(s.remarks, '') = coalesce(u.remarks, '') THEN 'same'
+            ELSE 'changed' END AS status,
+       u.callsign AS callsign_before, s.callsign AS callsign_after
+FROM snap s FULL OUTER JOIN current_users u ON s.radio_id = u.radio_id
+"""
+
+RETIRED_IDS_SQL = """
+WITH {current_users}, {registry_rows}, {registry_rejects},
+newest AS (SELECT max(load_no) AS load_no FROM registry_entries
+           WHERE load_no NOT IN (SELECT load_no FROM registry_rejects))
+SELECT radio_id, callsign, updated_ts FROM current_users
+WHERE radio_id NOT IN (SELECT radio_id FROM registry_rows
+                       WHERE load_no = (SELECT load_no FROM newest) AND radio_id IS NOT NULL)
+"""
+
+ADDED_VERSIONS_CTE = """
+valid_rows AS (SELECT * FROM registry_rows
+               WHERE load_no NOT IN (SELECT load_no FROM registry_rejects) AND {load_filter}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (
+              PARTITION BY radio_id, callsign, coalesce(name, ''), coalesce(surname, ''), coalesce(city, ''),
+                           coalesce(state, ''), coalesce(country, ''), coalesce(remarks, '')
+              ORDER BY load_no, pos) AS rn FROM valid_rows) WHERE rn = 1),
+added AS (
+  SELECT CAST(load_no AS BIGINT) * 4294967296 + pos AS id, radio_id, callsign, name, surname, city, state,
+         country, remarks, loaded_at AS updated_ts, load_no
+  FROM firsts f
+  WHERE NOT EXISTS (
+    SELECT 1 FROM id_history h WHERE h.radio_id = f.radio_id AND h.callsign = f.callsign
+      AND coalesce(h.name, '') = coalesce(f.name, '') AND coalesce(h.surname, '') = coalesce(f.surname, '')
+      AND coalesce(h.city, '') = coalesce(f.city, '') AND coalesce(h.state, '') = coalesce(f.state, '')
+      AND coalesce(h.country, '') = coalesce(f.country, '') AND coalesce(h.remarks, '') = coalesce(f.remarks, '')))
+"""
+
+LOAD_REGISTRY_SQL = """
+WITH {registry_rows}, {registry_rejects}, {added_versions} SELECT * FROM added
+"""
+
+REPLAY_REGISTRY_LOADS_SQL = LOAD_REGISTRY_SQL
+
+LOAD_REGISTRY_COUNTS_SQL = """
+WITH {registry_rows}, {registry_rejects}, {added_versions},
+loads AS (SELECT load_no, count(*) AS n_entries FROM registry_entries GROUP BY load_no)
+SELECT l.load_no, l.n_entries, l.load_no NOT IN (SELECT load_no FROM registry_rejects) AS valid,
+       (SELECT count(*) FROM added a WHERE a.load_no = l.load_no) AS n_added
+FROM loads l
+"""

@@ -32,7 +32,12 @@ BUNDLE_FILES = {
     "anytone": "pnwusers-anytone-878.csv",
     "roster_json": "pnwusers.json",
 }
-CONTACT_ORDER = [F.desc("last_heard"), F.asc("radio_id")]
+
+
+def contact_order() -> list:
+    """Newest contact first, ties by radio ID."""
+    return [F.desc("last_heard"), F.asc("radio_id")]
+
 ROSTER_KEYS = ["radio_id", "callsign", "name", "city", "state", "country", "last_heard"]
 
 
@@ -67,7 +72,7 @@ def contacts_with_initial(spark: SparkSession, root: str) -> DataFrame:
 
 def tyt_lines(contact_rows: DataFrame) -> DataFrame:
     """Headerless seven-column CSV lines, newest contact first."""
-    numbered = number_rows(contact_rows, CONTACT_ORDER)
+    numbered = number_rows(contact_rows, contact_order())
     line = csv_line(
         F.col("radio_id"), F.col("callsign"), F.col("name"), F.col("city"), F.col("state"), F.lit(None).cast("string"), F.col("country")
     )
@@ -76,7 +81,7 @@ def tyt_lines(contact_rows: DataFrame) -> DataFrame:
 
 def anytone_lines(contact_rows: DataFrame) -> DataFrame:
     """Numbered CSV lines with a header line first."""
-    numbered = number_rows(contact_rows, CONTACT_ORDER, name="n")
+    numbered = number_rows(contact_rows, contact_order(), name="n")
     line = csv_line(
         F.col("n"),
         F.col("radio_id"),
@@ -102,7 +107,7 @@ def roster_json_of(heard: DataFrame) -> DataFrame:
     objs = heard.select(
         "radio_id", "last_heard", json_object(*[F.col(k) for k in ROSTER_KEYS]).alias("obj")
     )
-    numbered = number_rows(objs, CONTACT_ORDER, name="i")
+    numbered = number_rows(objs, contact_order(), name="i")
     doc = numbered.agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "obj"))), lambda s: s["obj"]), ",").alias("body")
     )

@@ -61,6 +61,11 @@ def write_single_text_file(lines: DataFrame, path: str, line_sep: str = "\n", or
     else:
         fs.create(target).close()
     fs.delete(stage_p, True)
+    # A local file system keeps a checksum file beside each file it writes; the
+    # one that followed the part file into place is this job's own and is removed.
+    sidecar = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.crc")
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
     return path
 
 

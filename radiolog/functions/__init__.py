@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs. All are built-in Spark expressions, so
 they stay inside whole-stage code generation; none is a Python UDF."""
 
-from radiolog.functions.calltime import call_time, local_year, with_call_time
+from radiolog.functions.calltime import call_time, call_time_valid, local_year, with_call_time
 from radiolog.functions.ids import dmr_id, parse_int32
 from radiolog.functions.numbers import leading_number, loss_rate_value, whole_number
 from radiolog.functions.talkgroup import ROUTING_SUFFIX, TALKGROUP_ALIASES, talkgroup
@@ -11,6 +11,7 @@ __all__ = [
     "ROUTING_SUFFIX",
     "TALKGROUP_ALIASES",
     "call_time",
+    "call_time_valid",
     "csv_field",
     "csv_line",
     "dmr_id",

@@ -42,25 +42,65 @@ def local_year(ts, tz: str = FEED_TIME_ZONE) -> Column:
 
 
 def _fields(text: Column):
-    parts = F.split(text, "[:. ]", -1)
-    millis = F.rpad(F.substring(F.get(parts, 3), 1, 3), 3, "0").cast("int")
-    second = ((F.get(parts, 2).cast("int") * 1000 + millis) / F.lit(1000)).cast("decimal(8,3)")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.get(parts, 4))).cast("int")
-    return month, F.get(parts, 5).cast("int"), F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), second
+    """Month, day, hour, minute, second and millisecond of a time text.
+
+    Texts that pass :data:`TIME_TEXT` have the hour, minute and second at fixed
+    positions, so plain substrings extract them (no per-row regular expression);
+    other texts give nulls or garbage that the caller discards.
+    """
+    frac = F.substring_index(F.substring(text, 10, 1 << 30), " ", 1)
+    millis = F.rpad(F.substring(frac, 1, 3), 3, "0").try_cast("int")
+    mon = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(mon)).cast("int")
+    day = F.substring_index(text, " ", -1).try_cast("int")
+    hour = F.substring(text, 1, 2).try_cast("int")
+    minute = F.substring(text, 4, 2).try_cast("int")
+    second = F.substring(text, 7, 2).try_cast("int")
+    return month, day, hour, minute, second, millis
+
+
+def _day_number(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a calendar date; null when the date does not exist."""
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.unix_date(midnight.cast("date"))
 
 
 def _instant(fields, year: Column, fetch_offset: Column, tz: str) -> Column:
     """The instant of local ``fields`` in ``year``.
 
-    The local wall-clock time minus the UTC offset in force at the capture is
-    taken when it maps back to the same wall-clock time: always so in the repeated
-    autumn hour, where it picks the offset of the capture. Otherwise (the offset
-    changed between call and capture) the zone's own rule decides.
+    With ``wall`` the local wall-clock time in microseconds, the instant is
+    ``wall - offset`` for the zone's offset at that instant. The offset in force at
+    the capture is tried first, so in the repeated autumn hour it decides; when the
+    offset changed between call and capture, the offset found at the first guess
+    is used; a time that fits neither (a spring-forward gap) follows the zone rule.
     """
-    wall = F.unix_micros(F.try_make_timestamp(year, *fields, F.lit("UTC")))
-    guess = F.timestamp_micros(wall - fetch_offset)
-    fits = F.unix_micros(F.from_utc_timestamp(guess, tz)) == wall
-    return F.when(fits, guess).otherwise(F.try_make_timestamp(year, *fields, F.lit(tz)))
+    month, day, hour, minute, second, millis = fields
+    wall = (
+        _day_number(year, month, day).cast("long") * F.lit(_DAY)
+        + hour.cast("long") * F.lit(_HOUR)
+        + minute.cast("long") * F.lit(60_000_000)
+        + second.cast("long") * F.lit(1_000_000)
+        + millis.cast("long") * F.lit(1_000)
+    )
+    first = F.timestamp_micros(wall - fetch_offset)
+    first_offset = _offset(first, tz)
+    second_guess = F.timestamp_micros(wall - first_offset)
+    seconds = ((second * 1000 + millis) / F.lit(1000)).cast("decimal(8,3)")
+    return (
+        F.when(first_offset == fetch_offset, first)
+        .when(_offset(second_guess, tz) == first_offset, second_guess)
+        .otherwise(F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit(tz)))
+    )
+
+
+def call_time_valid(text, fetched_at, tz: str = FEED_TIME_ZONE) -> Column:
+    """True exactly when :func:`call_time` is not null: the text has the layout and
+    names a real date in the capture's local year. Much cheaper than the instant
+    itself, so validation does not pay for the zone arithmetic."""
+    text, fetched_at = _col(text), _col(fetched_at)
+    month, day = _fields(text)[:2]
+    real_date = _day_number(local_year(fetched_at, tz), month, day).isNotNull()
+    return F.coalesce(text.rlike(TIME_TEXT) & real_date, F.lit(False))
 
 
 def call_time(text, fetched_at, tz: str = FEED_TIME_ZONE, roll_year: bool = False) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiolog.functions import dmr_id, leading_number, loss_rate_value, talkgroup, whole_number, with_call_time
+from radiolog.functions import call_time, call_time_valid, dmr_id, leading_number, loss_rate_value, talkgroup, whole_number
 
 BS, TAB, VT = "\x08", "\t", "\x0b"
 # An active part containing this text means no call is in progress.
@@ -74,11 +74,20 @@ def frame_rejects(split: DataFrame) -> DataFrame:
 
 
 def _explode(split: DataFrame, which: tuple[str, ...]) -> DataFrame:
+    """One row per record. The generator already splits each record into its
+    fields, so filters placed later (and pushed down by the optimizer) read
+    array elements instead of splitting the record text again."""
+
+    def item(status):
+        return lambda r, i: F.struct(
+            F.lit(status).alias("status"), i.alias("pos"), r.alias("record"), F.split(r, VT, -1).alias("fields")
+        )
+
     arrays = []
     if "active" in which:
-        arrays.append(F.transform("active_records", lambda r, i: F.struct(F.lit("active").alias("status"), i.alias("pos"), r.alias("record"))))
+        arrays.append(F.transform("active_records", item("active")))
     if "done" in which:
-        arrays.append(F.transform("done_records", lambda r, i: F.struct(F.lit("done").alias("status"), i.alias("pos"), r.alias("record"))))
+        arrays.append(F.transform("done_records", item("done")))
     recs = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     return split.select("cbridge", "fetched_at", "update_number", F.inline(recs))
 
@@ -87,15 +96,14 @@ def records(split: DataFrame, which: tuple[str, ...] = ("active", "done")) -> Da
     """One row per record: frame columns, cursor text, status, position, the field
     count, the eight raw field texts (null when missing) and the record text."""
     out = _explode(split.filter("has_separator"), which)
-    pieces = F.split("record", VT, -1)
     return out.select(
         "cbridge",
         "fetched_at",
         "update_number",
         "status",
         "pos",
-        F.size(pieces).alias("n_fields"),
-        *[F.get(pieces, i).alias(name) for i, name in enumerate(RAW_FIELDS)],
+        F.size("fields").alias("n_fields"),
+        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(RAW_FIELDS)],
         "record",
     )
 
@@ -107,8 +115,9 @@ def frame_records(frames: DataFrame) -> DataFrame:
 
 def typed_records(recs: DataFrame) -> DataFrame:
     """Record texts turned into call values (no rows dropped)."""
-    return with_call_time(recs, "f_time", "fetched_at", "time").select(
+    return recs.select(
         "*",
+        call_time("f_time", "fetched_at").alias("time"),
         whole_number("f_duration").alias("duration"),
         dmr_id("f_source_peer").alias("peer_id"),
         dmr_id("f_source_radio").alias("radio_id"),
@@ -117,19 +126,21 @@ def typed_records(recs: DataFrame) -> DataFrame:
     )
 
 
-def _reason() -> F.Column:
+def reject_reason() -> F.Column:
+    """Why a finished record is rejected, or null for a good call: the first of an
+    unreadable time, an unreadable duration, or an ID beyond 32 bits. Uses only
+    validity tests, so filtering on it never evaluates the values themselves."""
     return (
-        F.when(F.col("time").isNull(), F.lit("bad_time"))
-        .when(F.col("duration").isNull(), F.lit("bad_duration"))
-        .when(F.col("peer_id").isNull() | F.col("radio_id").isNull(), F.lit("id_overflow"))
+        F.when(~call_time_valid("f_time", "fetched_at"), F.lit("bad_time"))
+        .when(whole_number("f_duration").isNull(), F.lit("bad_duration"))
+        .when(dmr_id("f_source_peer").isNull() | dmr_id("f_source_radio").isNull(), F.lit("id_overflow"))
     )
 
 
 def finished_calls(split: DataFrame) -> DataFrame:
-    """Typed finished records of accepted frames, each with its reject ``reason``
+    """Finished records of accepted frames, each with its reject ``reason``
     (null for a good call)."""
-    recs = records(accepted_frames(split), ("done",))
-    return typed_records(recs).withColumn("reason", _reason())
+    return records(accepted_frames(split), ("done",)).withColumn("reason", reject_reason())
 
 
 def call_rejects(frames: DataFrame) -> DataFrame:
@@ -142,8 +153,8 @@ def call_rejects(frames: DataFrame) -> DataFrame:
 
 
 def decoded_calls_from_split(split: DataFrame) -> DataFrame:
-    calls = finished_calls(split).filter(F.col("reason").isNull())
-    return calls.select(
+    good = finished_calls(split).filter(F.col("reason").isNull())
+    return typed_records(good).select(
         "cbridge",
         "fetched_at",
         "update_number",

@@ -11,6 +11,7 @@ from radiolog.operators import frames as fr
 from radiolog.operators.views import utc_date
 from radiolog.plans import params
 from radiolog.plans.tables import call_log, cursor_log, frames
+from radiolog.sinks import checkpoint_dir
 
 
 def frame_records(spark: SparkSession, root: str) -> DataFrame:
@@ -113,13 +114,20 @@ def _call_dates(calls: DataFrame, limit: int = 5000):
 
 def redelivered_stored_calls(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries of calls already stored: how often, and whether the delivered
-    durations agree with the stored one. The stored side is read only for the
-    days the deliveries fall on."""
+    durations agree with the stored one.
+
+    The per-key summary of the deliveries is pinned with a reliable checkpoint: it
+    is used twice (for the dates to read and for the join), and the join's
+    inferred filters on ``time`` then apply to a stored column instead of
+    re-running the time conversion. The stored side is read only for the days the
+    deliveries fall on.
+    """
+    checkpoint_dir(spark)
     delivered = fr.decoded_calls(frames(spark, root)).groupBy(*schemas.CALL_KEY).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min("duration").alias("_dmin"),
         F.max("duration").alias("_dmax"),
-    )
+    ).checkpoint(eager=True)
     stored = call_log(spark, root)
     dates = _call_dates(delivered)
     if dates is not None:
@@ -227,11 +235,19 @@ def first_copies(decoded: DataFrame) -> DataFrame:
 
 def new_calls(spark: SparkSession, decoded: DataFrame, stored_paths: list[str]) -> DataFrame:
     """Calls of ``decoded`` whose key is not stored at any of ``stored_paths``,
-    one copy per key. Stored keys are read only for the dates present."""
-    firsts = first_copies(decoded)
+    one copy per key, pinned with a reliable checkpoint.
+
+    The de-duplicated calls are checkpointed once and reused for the list of
+    dates (stored keys are read only for those days) and for the anti-join. The
+    result is checkpointed too: it is appended to a table the anti-join reads, so
+    it must not be recomputed after the append.
+    """
+    checkpoint_dir(spark)
+    firsts = first_copies(decoded).checkpoint(eager=True)
     dates = _call_dates(firsts)
     stored = sources.call_keys(spark, stored_paths, dates)
-    return firsts.join(stored, on=schemas.CALL_KEY, how="left_anti").select(*schemas.CALL_COLUMNS)
+    fresh = firsts.join(stored, on=schemas.CALL_KEY, how="left_anti").select(*schemas.CALL_COLUMNS)
+    return fresh.checkpoint(eager=True)
 
 
 def _anti_append(spark: SparkSession, rows: DataFrame, path: str, schema, keys: list[str]) -> DataFrame:
@@ -264,8 +280,6 @@ def ingest_frames_into(
     Every append is compared with what its table already holds, so running the job
     again over the same frames, or retrying it after a failure, adds nothing twice.
     """
-    from radiolog.sinks import checkpoint_dir
-
     checkpoint_dir(spark)
     split = fr.split_frames(frames_df).checkpoint(eager=True)
 
@@ -278,7 +292,7 @@ def ingest_frames_into(
     rejects.write.mode("append").parquet(rejects_path)
 
     decoded = fr.decoded_calls_from_split(split)
-    fresh = new_calls(spark, decoded, list(stored_paths) + [calls_path]).checkpoint(eager=True)
+    fresh = new_calls(spark, decoded, list(stored_paths) + [calls_path])
     fresh.repartitionByRange("call_date", "time").write.mode("append").partitionBy("call_date").parquet(calls_path)
 
     act = fr.accepted_frames(split)

@@ -11,7 +11,8 @@ from radiolog.operators.views import utc_date
 
 
 def call_log(spark: SparkSession, root: str) -> DataFrame:
-    return sources.read_call_log(spark, sources.table_path(root, "call_log"))
+    """Stored calls; spread over enough tasks for the per-call expressions."""
+    return sources.spread(sources.read_call_log(spark, sources.table_path(root, "call_log")), "id")
 
 
 def calls_with_talkgroup(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +23,8 @@ def calls_with_talkgroup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frames(spark: SparkSession, root: str) -> DataFrame:
-    return sources.read_frames(spark, sources.table_path(root, "frames"))
+    """Captured responses; spread over enough tasks for decoding."""
+    return sources.spread(sources.read_frames(spark, sources.table_path(root, "frames")), "cbridge", "fetched_at")
 
 
 def cursor_log(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from radiolog.sources.tables import (
     read_registry_entries,
     read_registry_json,
     read_table,
+    spread,
     table_path,
     work_root,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "read_registry_entries",
     "read_registry_json",
     "read_table",
+    "spread",
     "table_path",
     "work_root",
 ]

@@ -133,6 +133,21 @@ def call_keys(spark: SparkSession, paths: list[str], dates: list | None = None)
     return out
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give CPU-heavy per-row work enough tasks.
+
+    When a scan yields fewer partitions than the cluster runs tasks at once (one
+    large file or row group), the rows are hash-partitioned on ``keys`` into that
+    many partitions; hash partitioning is deterministic, so a retried task sees the
+    same rows. Scans of large tables already have many partitions and are left
+    alone, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def work_root(spark: SparkSession) -> str:
     """A fresh folder for a job's own outputs in the cluster's shared storage.
 

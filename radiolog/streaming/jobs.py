@@ -52,7 +52,7 @@ def ingest_micro_batch(
 ) -> None:
     """One micro-batch of the ingest: quarantine, then calls, then cursor rows."""
     checkpoint_dir(spark)
-    split = fr.split_frames(batch).checkpoint(eager=True)
+    split = fr.split_frames(sources.spread(batch, "cbridge", "fetched_at")).checkpoint(eager=True)
     rejects = fr.frame_rejects(split).unionByName(
         fr.finished_calls(split)
         .filter(F.col("reason").isNotNull())
@@ -61,7 +61,7 @@ def ingest_micro_batch(
     rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
 
     decoded = fr.decoded_calls_from_split(split)
-    fresh = feed.new_calls(spark, decoded, list(stored_paths) + [calls_path]).checkpoint(eager=True)
+    fresh = feed.new_calls(spark, decoded, list(stored_paths) + [calls_path])
     fresh.repartitionByRange("call_date", "time").write.mode("append").partitionBy("call_date").parquet(calls_path)
 
     cursor = parse_int32("update_number")

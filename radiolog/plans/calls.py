@@ -273,8 +273,9 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     """Rewrite the stored calls as the call table: no insertion id, the derived
     talkgroup, partitioned by UTC ``call_date``. A rerun replaces the table.
 
-    Rows are range-partitioned on ``(call_date, time)`` so a busy day spreads over
-    several writers while each writer touches few dates, and each file is sorted by
+    Rows are rebalanced on ``call_date``: adaptive execution splits a day that is
+    too large for one writer into pieces of the advisory size and merges small
+    days, without a sampling pass over the input. Each file is sorted by
     ``radio_id`` so Parquet statistics skip files for single-radio lookups.
     """
     target = target or f"{sources.work_root(spark)}/calls"
@@ -284,7 +285,7 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
         utc_date("time").alias("call_date"),
     ).select(*schemas.CALL_COLUMNS)
     (
-        calls.repartitionByRange("call_date", "time")
+        calls.hint("rebalance", "call_date")
         .sortWithinPartitions("call_date", "radio_id", "time")
         .write.mode("overwrite")
         .partitionBy("call_date")

@@ -219,6 +219,21 @@ def resume_cursor(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cursor_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Logged cursor rows whose update number is below the bridge's previous row
+    (by time, ties by id): where a bridge's cursor counter restarted. A null
+    bridge is its own group."""
+    from radiolog.operators.ordering import with_previous
+
+    log = cursor_log(spark, root)
+    day = F.floor(F.unix_micros("time") / F.lit(86_400_000_000))
+    ordered = with_previous(log, ["cbridge"], ["time", "id"], ["time", "update_number"], day)
+    return ordered.filter(F.col("update_number") < F.col("prev_update_number")).select(
+        "cbridge", "time", "update_number", F.col("prev_time").alias("previous_time"),
+        F.col("prev_update_number").alias("previous_update_number"),
+    )
+
+
 def first_copies(decoded: DataFrame) -> DataFrame:
     """One row per call key: the copy with the earliest capture, then the smaller
     bridge, then the smaller position. A grouped minimum over a struct led by
@@ -293,7 +308,7 @@ def ingest_frames_into(
 
     decoded = fr.decoded_calls_from_split(split)
     fresh = new_calls(spark, decoded, list(stored_paths) + [calls_path])
-    fresh.repartitionByRange("call_date", "time").write.mode("append").partitionBy("call_date").parquet(calls_path)
+    fresh.hint("rebalance", "call_date").write.mode("append").partitionBy("call_date").parquet(calls_path)
 
     act = fr.accepted_frames(split)
     cursor = parse_int32("update_number")
@@ -393,6 +408,14 @@ FROM texts
 """
 )
 
+CURSOR_RESTARTS_SQL = """
+SELECT cbridge, time, update_number, previous_time, previous_update_number FROM (
+  SELECT cbridge, time, update_number,
+         lag(time) OVER w AS previous_time, lag(update_number) OVER w AS previous_update_number
+  FROM cursor_log WINDOW w AS (PARTITION BY cbridge ORDER BY time, id))
+WHERE update_number < previous_update_number
+"""
+
 RESUME_CURSOR_SQL = """
 SELECT cbridge, time, update_number FROM (
   SELECT *, row_number() OVER (PARTITION BY cbridge ORDER BY time DESC, id DESC) AS rn FROM cursor_log)

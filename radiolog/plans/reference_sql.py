@@ -239,3 +239,7 @@ def signal_metrics() -> str:
 
 def resume_cursor() -> str:
     return _sql(f.RESUME_CURSOR_SQL)
+
+
+def cursor_restarts() -> str:
+    return _sql(f.CURSOR_RESTARTS_SQL)

@@ -3,7 +3,7 @@ validation and loading, and grouping radios into operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog import schemas, sources
@@ -40,17 +40,21 @@ def user_by_id(spark: SparkSession, root: str, radio_id: int) -> DataFrame:
 def changed_id_history(spark: SparkSession, root: str, as_of=None, since=None) -> DataFrame:
     """Every version of the radio IDs with more than one version and at least one
     stored at or after ``as_of - since`` (default 1 day). IDs that are merely new
-    drop out. One window over the history replaces two nested lookups."""
+    drop out.
+
+    The version count and latest version time come from one grouped aggregate
+    (combined before the shuffle, so a radio with very many versions costs no
+    more than others); the few qualifying IDs then select their rows by semi-join.
+    """
     start = params.window_start_micros(spark, as_of, since, "1 day")
-    by_radio = Window.partitionBy("radio_id")
     hist = id_history(spark, root)
-    marked = hist.select(
-        "*",
-        F.count(F.lit(1)).over(by_radio).alias("_n"),
-        F.max("updated_ts").over(by_radio).alias("_last"),
+    changed = (
+        hist.groupBy("radio_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("updated_ts").alias("_last"))
+        .filter((F.col("_n") > 1) & (F.col("_last") >= F.timestamp_micros(F.lit(start))))
+        .select("radio_id")
     )
-    picked = marked.filter((F.col("_n") > 1) & (F.col("_last") >= F.timestamp_micros(F.lit(start))))
-    return picked.select(*schemas.HISTORY_COLUMNS).orderBy("radio_id", "id")
+    return hist.join(changed, on="radio_id", how="left_semi").select(*schemas.HISTORY_COLUMNS).orderBy("radio_id", "id")
 
 
 def radios_with_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,7 @@ def ingest_micro_batch(
 
     decoded = fr.decoded_calls_from_split(split)
     fresh = feed.new_calls(spark, decoded, list(stored_paths) + [calls_path])
-    fresh.repartitionByRange("call_date", "time").write.mode("append").partitionBy("call_date").parquet(calls_path)
+    fresh.hint("rebalance", "call_date").write.mode("append").partitionBy("call_date").parquet(calls_path)
 
     cursor = parse_int32("update_number")
     log = fr.accepted_frames(split).filter((F.size("done_records") > 0) & cursor.isNotNull()).select(

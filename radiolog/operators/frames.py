@@ -173,6 +173,17 @@ def decoded_calls_from_split(split: DataFrame) -> DataFrame:
     )
 
 
+def validate_calls(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split captured frames into good decoded calls and rejects with reasons."""
+    split = split_frames(frames)
+    rejects = frame_rejects(split).unionByName(
+        finished_calls(split)
+        .filter(F.col("reason").isNotNull())
+        .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
+    )
+    return decoded_calls_from_split(split), rejects
+
+
 def decoded_calls(frames: DataFrame) -> DataFrame:
     """Every accepted finished record as a typed call row, before de-duplication.
     Repeated frame rows and re-delivered calls give repeated rows."""

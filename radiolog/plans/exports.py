@@ -123,32 +123,46 @@ def _out_dir(spark: SparkSession, out_dir: str | None, stamp: bool = True) -> st
     return base
 
 
+def export_tyt(contact_rows: DataFrame, path: str) -> DataFrame:
+    """Write the headerless contact file (LF line ends) as one file; return its lines."""
+    checkpoint_dir(contact_rows.sparkSession)
+    lines = tyt_lines(contact_rows).checkpoint(eager=True)
+    write_single_text_file(lines.select("line", "line_no"), path, "\n", order_by="line_no")
+    return lines
+
+
+def export_anytone(contact_rows: DataFrame, path: str) -> DataFrame:
+    """Write the numbered contact file (CRLF record ends) as one file; return its lines."""
+    checkpoint_dir(contact_rows.sparkSession)
+    lines = anytone_lines(contact_rows).checkpoint(eager=True)
+    write_single_text_file(lines.select("line", "line_no"), path, "\r\n", order_by="line_no")
+    return lines
+
+
+def export_roster_json(heard: DataFrame, path: str) -> DataFrame:
+    """Write the roster of ``heard`` users as one JSON document file; return it as one row."""
+    checkpoint_dir(heard.sparkSession)
+    doc = roster_json_of(heard).checkpoint(eager=True)
+    write_single_text_file(doc, path, "\n")
+    return doc
+
+
 def tyt_contacts_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the headerless contact file (LF line ends); return its lines."""
-    checkpoint_dir(spark)
-    lines = tyt_lines(contacts(spark, root)).checkpoint(eager=True)
     path = path or f"{_out_dir(spark, None, False)}/{BUNDLE_FILES['tyt']}"
-    write_single_text_file(lines.select("line", "line_no"), path, "\n", order_by="line_no")
-    return lines
+    return export_tyt(contacts(spark, root), path)
 
 
 def anytone_contacts_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the numbered contact file (CRLF record ends); return its lines."""
-    checkpoint_dir(spark)
-    lines = anytone_lines(contacts(spark, root)).checkpoint(eager=True)
     path = path or f"{_out_dir(spark, None, False)}/{BUNDLE_FILES['anytone']}"
-    write_single_text_file(lines.select("line", "line_no"), path, "\r\n", order_by="line_no")
-    return lines
+    return export_anytone(contacts(spark, root), path)
 
 
 def roster_json_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the roster JSON document as one file; return it as one row."""
-    heard = views.last_heard_users(call_log(spark, root), id_history(spark, root))
-    checkpoint_dir(spark)
-    doc = roster_json_of(heard).checkpoint(eager=True)
     path = path or f"{_out_dir(spark, None, False)}/{BUNDLE_FILES['roster_json']}"
-    write_single_text_file(doc, path, "\n")
-    return doc
+    return export_roster_json(views.last_heard_users(call_log(spark, root), id_history(spark, root)), path)
 
 
 def talkgroup_activity_json(spark: SparkSession, root: str, as_of=None, since=None, path: str | None = None) -> DataFrame:
@@ -160,27 +174,32 @@ def talkgroup_activity_json(spark: SparkSession, root: str, as_of=None, since=No
     return out
 
 
+def export_bundle(heard: DataFrame, out_dir: str) -> DataFrame:
+    """Write both contact files and the roster JSON of ``heard`` users into
+    ``out_dir`` from one pinned snapshot; one row per file with its record count."""
+    spark = heard.sparkSession
+    checkpoint_dir(spark)
+    pinned = heard.checkpoint(eager=True)
+    contact_rows = contacts_of(pinned).checkpoint(eager=True)
+    folder = out_dir.rstrip("/")
+    tyt = export_tyt(contact_rows, f"{folder}/{BUNDLE_FILES['tyt']}")
+    anytone = export_anytone(contact_rows, f"{folder}/{BUNDLE_FILES['anytone']}")
+    export_roster_json(pinned, f"{folder}/{BUNDLE_FILES['roster_json']}")
+    return spark.createDataFrame(
+        [("tyt", tyt.count()), ("anytone", anytone.count()), ("roster_json", 1)], "kind string, n_lines bigint"
+    )
+
+
 def export_contact_bundle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write both contact files and the roster JSON from one snapshot.
 
     The heard-user view is computed once and pinned with a reliable checkpoint,
     so the three files describe the same data even if the tables change while
-    they are written. Returns one row per file with its record count.
+    they are written. By default the folder is named by the run's UTC start time.
+    Returns one row per file with its record count.
     """
-    checkpoint_dir(spark)
     folder = _out_dir(spark, out_dir)
-    heard = views.last_heard_users(call_log(spark, root), id_history(spark, root)).checkpoint(eager=True)
-    contact_rows = contacts_of(heard).checkpoint(eager=True)
-    tyt = tyt_lines(contact_rows)
-    anytone = anytone_lines(contact_rows)
-    doc = roster_json_of(heard)
-    write_single_text_file(tyt.select("line", "line_no"), f"{folder}/{BUNDLE_FILES['tyt']}", "\n", order_by="line_no")
-    write_single_text_file(anytone.select("line", "line_no"), f"{folder}/{BUNDLE_FILES['anytone']}", "\r\n", order_by="line_no")
-    write_single_text_file(doc, f"{folder}/{BUNDLE_FILES['roster_json']}", "\n")
-    n = contact_rows.count()
-    return spark.createDataFrame(
-        [("tyt", n), ("anytone", n + 1), ("roster_json", 1)], "kind string, n_lines bigint"
-    )
+    return export_bundle(views.last_heard_users(call_log(spark, root), id_history(spark, root)), folder)
 
 
 # Reference SQL (DuckDB) of the export jobs, over views named after the tables.

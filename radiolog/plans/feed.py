@@ -211,14 +211,19 @@ def active_calls(spark: SparkSession, root: str) -> DataFrame:
     return explode_active(newest_active(frames(spark, root)))
 
 
-def resume_cursor(spark: SparkSession, root: str) -> DataFrame:
-    """Per bridge, the update number logged last by time (ties to the larger id)."""
-    log = cursor_log(spark, root)
+def latest_cursor(log: DataFrame) -> DataFrame:
+    """Per bridge (null as its own group), the update number logged last by time,
+    ties to the larger id: where the bridge's feed should resume."""
     return log.groupBy("cbridge").agg(F.max(F.struct("time", "id", "update_number")).alias("c")).select(
         "cbridge", F.col("c.time").alias("time"), F.col("c.update_number").alias("update_number")
     )
 
 
+def resume_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Per bridge, the update number logged last by time (ties to the larger id)."""
+    return latest_cursor(cursor_log(spark, root))
+
+
 def cursor_restarts(spark: SparkSession, root: str) -> DataFrame:
     """Logged cursor rows whose update number is below the bridge's previous row
     (by time, ties by id): where a bridge's cursor counter restarted. A null
@@ -277,6 +282,19 @@ def _anti_append(spark: SparkSession, rows: DataFrame, path: str, schema, keys:
     return rows.join(stored, on=cond, how="left_anti")
 
 
+def append_calls(spark: SparkSession, decoded: DataFrame, calls_path: str, stored_paths: list[str] = ()) -> DataFrame:
+    """Append the calls of ``decoded`` whose key is not yet stored to the call
+    table at ``calls_path`` (partitioned by ``call_date``); returns them.
+
+    One copy per key (earliest capture, then bridge, then position); keys stored
+    at ``calls_path`` or any of ``stored_paths`` are skipped, so a retry or a rerun
+    appends nothing twice.
+    """
+    fresh = new_calls(spark, decoded, list(stored_paths) + [calls_path])
+    fresh.hint("rebalance", "call_date").write.mode("append").partitionBy("call_date").parquet(calls_path)
+    return fresh
+
+
 def ingest_frames_into(
     spark: SparkSession,
     frames_df: DataFrame,
@@ -306,9 +324,7 @@ def ingest_frames_into(
     rejects = _anti_append(spark, rejects, rejects_path, schemas.CALL_REJECTS, [f.name for f in schemas.CALL_REJECTS.fields])
     rejects.write.mode("append").parquet(rejects_path)
 
-    decoded = fr.decoded_calls_from_split(split)
-    fresh = new_calls(spark, decoded, list(stored_paths) + [calls_path])
-    fresh.hint("rebalance", "call_date").write.mode("append").partitionBy("call_date").parquet(calls_path)
+    fresh = append_calls(spark, fr.decoded_calls_from_split(split), calls_path, stored_paths)
 
     act = fr.accepted_frames(split)
     cursor = parse_int32("update_number")

@@ -131,8 +131,12 @@ def with_call_time(
     tz: str = FEED_TIME_ZONE,
 ) -> DataFrame:
     """Add ``name`` (and ``rolled_name``, with the year roll-back) from a call time
-    text column and a capture instant column."""
+    text column and a capture instant column. The rolled value reuses ``name`` and
+    only reads the previous year for the few times that lie ahead of the capture."""
     df = df.withColumn(name, call_time(text, fetched_at, tz))
     if rolled_name:
-        df = df.withColumn(rolled_name, call_time(text, fetched_at, tz, roll_year=True))
+        fields = _fields(F.col(text))
+        late = F.unix_micros(name) - F.unix_micros(fetched_at) > F.lit(_DAY)
+        earlier = _instant(fields, local_year(F.col(fetched_at), tz) - 1, _offset(F.col(fetched_at), tz), tz)
+        df = df.withColumn(rolled_name, F.when(late, earlier).otherwise(F.col(name)))
     return df

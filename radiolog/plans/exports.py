@@ -70,18 +70,23 @@ def contacts_with_initial(spark: SparkSession, root: str) -> DataFrame:
     return contacts_of(views.last_heard_users(call_log(spark, root), id_history(spark, root)), surname_initial=True)
 
 
-def tyt_lines(contact_rows: DataFrame) -> DataFrame:
+def numbered_contacts(contact_rows: DataFrame) -> DataFrame:
+    """Contacts with ``n``: their 1-based place, newest first (ties by radio ID)."""
+    return number_rows(contact_rows, contact_order(), name="n")
+
+
+def tyt_lines(contact_rows: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """Headerless seven-column CSV lines, newest contact first."""
-    numbered = number_rows(contact_rows, contact_order())
+    numbered = numbered if numbered is not None else numbered_contacts(contact_rows)
     line = csv_line(
         F.col("radio_id"), F.col("callsign"), F.col("name"), F.col("city"), F.col("state"), F.lit(None).cast("string"), F.col("country")
     )
-    return numbered.select("line_no", line.alias("line"))
+    return numbered.select(F.col("n").alias("line_no"), line.alias("line"))
 
 
-def anytone_lines(contact_rows: DataFrame) -> DataFrame:
+def anytone_lines(contact_rows: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """Numbered CSV lines with a header line first."""
-    numbered = number_rows(contact_rows, contact_order(), name="n")
+    numbered = numbered if numbered is not None else numbered_contacts(contact_rows)
     line = csv_line(
         F.col("n"),
         F.col("radio_id"),
@@ -123,18 +128,18 @@ def _out_dir(spark: SparkSession, out_dir: str | None, stamp: bool = True) -> st
     return base
 
 
-def export_tyt(contact_rows: DataFrame, path: str) -> DataFrame:
+def export_tyt(contact_rows: DataFrame, path: str, numbered: DataFrame | None = None) -> DataFrame:
     """Write the headerless contact file (LF line ends) as one file; return its lines."""
     checkpoint_dir(contact_rows.sparkSession)
-    lines = tyt_lines(contact_rows).checkpoint(eager=True)
+    lines = tyt_lines(contact_rows, numbered).checkpoint(eager=True)
     write_single_text_file(lines.select("line", "line_no"), path, "\n", order_by="line_no")
     return lines
 
 
-def export_anytone(contact_rows: DataFrame, path: str) -> DataFrame:
+def export_anytone(contact_rows: DataFrame, path: str, numbered: DataFrame | None = None) -> DataFrame:
     """Write the numbered contact file (CRLF record ends) as one file; return its lines."""
     checkpoint_dir(contact_rows.sparkSession)
-    lines = anytone_lines(contact_rows).checkpoint(eager=True)
+    lines = anytone_lines(contact_rows, numbered).checkpoint(eager=True)
     write_single_text_file(lines.select("line", "line_no"), path, "\r\n", order_by="line_no")
     return lines
 
@@ -180,10 +185,11 @@ def export_bundle(heard: DataFrame, out_dir: str) -> DataFrame:
     spark = heard.sparkSession
     checkpoint_dir(spark)
     pinned = heard.checkpoint(eager=True)
-    contact_rows = contacts_of(pinned).checkpoint(eager=True)
+    contact_rows = contacts_of(pinned)
+    numbered = numbered_contacts(contact_rows)
     folder = out_dir.rstrip("/")
-    tyt = export_tyt(contact_rows, f"{folder}/{BUNDLE_FILES['tyt']}")
-    anytone = export_anytone(contact_rows, f"{folder}/{BUNDLE_FILES['anytone']}")
+    tyt = export_tyt(contact_rows, f"{folder}/{BUNDLE_FILES['tyt']}", numbered)
+    anytone = export_anytone(contact_rows, f"{folder}/{BUNDLE_FILES['anytone']}", numbered)
     export_roster_json(pinned, f"{folder}/{BUNDLE_FILES['roster_json']}")
     return spark.createDataFrame(
         [("tyt", tyt.count()), ("anytone", anytone.count()), ("roster_json", 1)], "kind string, n_lines bigint"

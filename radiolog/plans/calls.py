@@ -269,6 +269,39 @@ def unregistered_heard_radios(spark: SparkSession, root: str) -> DataFrame:
     return heard.join(registered, on="radio_id", how="left_anti")
 
 
+def talkgroup_hourly_profile(spark: SparkSession, root: str, tz: str = FEED_TIME_ZONE) -> DataFrame:
+    """Calls, distinct known radios and airtime per talkgroup and local hour of day
+    (0-23 in ``tz``) over the whole history: when each channel is busy."""
+    wall = F.unix_micros(F.from_utc_timestamp("time", tz))
+    hour = (F.floor(wall / F.lit(3_600_000_000)) % 24).cast("int")
+    pre = call_log(spark, root).groupBy("dest_group", hour.alias("local_hour"), "radio_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("duration").cast("double")).alias("a")
+    )
+    return pre.groupBy(talkgroup("dest_group").alias("talkgroup"), "local_hour").agg(
+        F.sum("n").alias("n_calls"),
+        F.count_distinct(known_radio()).alias("n_radios"),
+        F.sum("a").alias("airtime"),
+    )
+
+
+def radio_roaming(spark: SparkSession, root: str) -> DataFrame:
+    """Known radios heard through more than one repeater on a UTC day, with the
+    repeater IDs (ascending): mobile users moving across the network.
+
+    Calls are first reduced to distinct (radio, day, repeater) triples, so a busy
+    radio contributes one row per repeater and day however many calls it makes."""
+    triples = (
+        call_log(spark, root)
+        .filter(F.col("radio_id") > 0)
+        .select("radio_id", utc_date("time").alias("call_date"), "peer_id")
+        .distinct()
+    )
+    per_day = triples.groupBy("radio_id", "call_date").agg(
+        F.count(F.lit(1)).alias("n_peers"), F.array_sort(F.collect_list("peer_id")).alias("peer_ids")
+    )
+    return per_day.filter(F.col("n_peers") > 1)
+
+
 def materialize_call_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rewrite the stored calls as the call table: no insertion id, the derived
     talkgroup, partitioned by UTC ``call_date``. A rerun replaces the table.
@@ -402,6 +435,19 @@ FROM call_log WHERE radio_id > 0 AND radio_id NOT IN (SELECT radio_id FROM id_hi
 GROUP BY radio_id
 """
 
+TALKGROUP_HOURLY_PROFILE_SQL = """
+SELECT {tg} AS talkgroup, CAST(hour(time AT TIME ZONE 'America/Los_Angeles') AS INTEGER) AS local_hour,
+       count(*) AS n_calls, count(DISTINCT CASE WHEN radio_id > 0 THEN radio_id END) AS n_radios,
+       sum(duration::DOUBLE) AS airtime
+FROM call_log GROUP BY ALL
+"""
+
+RADIO_ROAMING_SQL = """
+SELECT radio_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS call_date, count(DISTINCT peer_id) AS n_peers,
+       list(DISTINCT peer_id ORDER BY peer_id) AS peer_ids
+FROM call_log WHERE radio_id > 0 GROUP BY ALL HAVING count(DISTINCT peer_id) > 1
+"""
+
 MATERIALIZE_CALL_TABLE_SQL = """
 SELECT time, duration, source_peer, peer_id, source_radio, radio_id, dest_group, {tg} AS talkgroup,
        site, rssi, loss_rate, cbridge, CAST(time AT TIME ZONE 'UTC' AS DATE) AS call_date

@@ -11,7 +11,7 @@ from radiolog.operators import frames as fr
 from radiolog.operators.views import utc_date
 from radiolog.plans import params
 from radiolog.plans.tables import call_log, cursor_log, frames
-from radiolog.sinks import checkpoint_dir
+from radiolog.sinks import checkpoint_dir, exists
 
 
 def frame_records(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +272,7 @@ def new_calls(spark: SparkSession, decoded: DataFrame, stored_paths: list[str])
 
 def _anti_append(spark: SparkSession, rows: DataFrame, path: str, schema, keys: list[str]) -> DataFrame:
     """Rows not already stored at ``path``, compared null-safely on ``keys``."""
-    if not sources.tables._exists(spark, path):
+    if not exists(spark, path):
         return rows
     stored = spark.read.schema(schema).parquet(path).select(*keys).distinct()
     cond = None

@@ -243,3 +243,11 @@ def resume_cursor() -> str:
 
 def cursor_restarts() -> str:
     return _sql(f.CURSOR_RESTARTS_SQL)
+
+
+def talkgroup_hourly_profile() -> str:
+    return _sql(c.TALKGROUP_HOURLY_PROFILE_SQL)
+
+
+def radio_roaming() -> str:
+    return _sql(c.RADIO_ROAMING_SQL)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog import schemas, sources
@@ -138,34 +138,28 @@ def redelivered_stored_calls(spark: SparkSession, root: str) -> DataFrame:
     return both.select(*schemas.CALL_KEY, "n_deliveries", "stored_duration", same.alias("same_duration"), "stored_cbridge")
 
 
+_MINUTE = 60_000_000
+
+
 def feed_gaps(spark: SparkSession, root: str, threshold="10 minutes") -> DataFrame:
     """Periods longer than ``threshold`` in which a bridge delivered no accepted frame.
 
-    Capture instants are bucketed by bridge and UTC hour. Gaps inside a bucket come
-    from a window over that bucket only; gaps across buckets compare each bucket's
-    first capture with the previous bucket's last, over a table of one row per
-    bucket. So no window ever holds all frames of one bridge.
+    Each distinct capture instant is paired with the bridge's previous one. The
+    pairing runs windows over (bridge, minute) buckets plus a table of one row per
+    bucket, so no window holds all frames of one bridge: window sizes are bounded
+    by the capture rate and by elapsed minutes, not by the amount of data.
     """
+    from radiolog.operators.ordering import with_previous
+
     limit_s = params.interval_seconds(spark, threshold, "10 minutes")
     acc = fr.accepted_frames(fr.split_frames(frames(spark, root)))
-    times = acc.select("cbridge", "fetched_at").distinct().withColumn(
-        "bucket", F.floor(F.unix_micros("fetched_at") / F.lit(3_600_000_000))
-    )
-    inner_w = Window.partitionBy("cbridge", "bucket").orderBy("fetched_at")
-    inner = times.select(
-        "cbridge", F.lag("fetched_at").over(inner_w).alias("gap_start"), F.col("fetched_at").alias("gap_end")
-    )
-    edges = times.groupBy("cbridge", "bucket").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-    across = edges.select(
-        "cbridge",
-        F.lag("last").over(Window.partitionBy("cbridge").orderBy("bucket")).alias("gap_start"),
-        F.col("first").alias("gap_end"),
-    )
-    pairs = inner.unionByName(across).filter(F.col("gap_start").isNotNull())
-    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")).cast("double") / F.lit(1_000_000.0)
-    return pairs.select("cbridge", "gap_start", "gap_end", seconds.alias("gap_seconds")).filter(
-        F.col("gap_seconds") > F.lit(limit_s)
-    )
+    times = acc.select("cbridge", "fetched_at").distinct()
+    minute = F.floor(F.unix_micros("fetched_at") / F.lit(_MINUTE))
+    paired = with_previous(times, ["cbridge"], ["fetched_at"], ["fetched_at"], minute)
+    seconds = (F.unix_micros("fetched_at") - F.unix_micros("prev_fetched_at")).cast("double") / F.lit(1_000_000.0)
+    return paired.filter(F.col("prev_fetched_at").isNotNull()).select(
+        "cbridge", F.col("prev_fetched_at").alias("gap_start"), F.col("fetched_at").alias("gap_end"), seconds.alias("gap_seconds")
+    ).filter(F.col("gap_seconds") > F.lit(limit_s))
 
 
 def late_deliveries(spark: SparkSession, root: str, threshold="5 minutes") -> DataFrame:
@@ -231,8 +225,8 @@ def cursor_restarts(spark: SparkSession, root: str) -> DataFrame:
     from radiolog.operators.ordering import with_previous
 
     log = cursor_log(spark, root)
-    day = F.floor(F.unix_micros("time") / F.lit(86_400_000_000))
-    ordered = with_previous(log, ["cbridge"], ["time", "id"], ["time", "update_number"], day)
+    minute = F.floor(F.unix_micros("time") / F.lit(_MINUTE))
+    ordered = with_previous(log, ["cbridge"], ["time", "id"], ["time", "update_number"], minute)
     return ordered.filter(F.col("update_number") < F.col("prev_update_number")).select(
         "cbridge", "time", "update_number", F.col("prev_time").alias("previous_time"),
         F.col("prev_update_number").alias("previous_update_number"),

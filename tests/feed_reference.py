@@ -92,7 +92,11 @@ def duration(text: str):
     m = WHOLE.fullmatch(text)
     if not m:
         return None
-    return struct.unpack("f", struct.pack("f", float(m.group(1))))[0]
+    value = float(m.group(1))
+    try:
+        return struct.unpack("f", struct.pack("f", value))[0]
+    except OverflowError:
+        return float("inf") if value > 0 else float("-inf")
 
 
 def int32(text):

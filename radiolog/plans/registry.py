@@ -306,7 +306,7 @@ registry_rows AS (
   SELECT load_no, pos, loaded_at, {radio_id} AS radio_id, callsign,
          nullif(name, '') AS name, nullif(surname, '') AS surname, nullif(city, '') AS city,
          nullif(state, '') AS state, nullif(country, '') AS country, nullif(remarks, '') AS remarks
-  FROM registry_entries)
+  FROM (SELECT DISTINCT * FROM registry_entries))
 """
 
 REGISTRY_ROWS_SQL = """
@@ -318,7 +318,7 @@ registry_rejects AS (
   SELECT load_no, pos, radio_id, callsign,
          CASE WHEN {radio_id} IS NULL THEN 'bad_radio_id'
               WHEN callsign IS NULL OR length(callsign) > 16 THEN 'bad_callsign' END AS reason
-  FROM registry_entries
+  FROM (SELECT DISTINCT * FROM registry_entries)
   WHERE {radio_id} IS NULL OR callsign IS NULL OR length(callsign) > 16)
 """
 
@@ -377,7 +377,7 @@ REPLAY_REGISTRY_LOADS_SQL = LOAD_REGISTRY_SQL
 
 LOAD_REGISTRY_COUNTS_SQL = """
 WITH {registry_rows}, {registry_rejects}, {added_versions},
-loads AS (SELECT load_no, count(*) AS n_entries FROM registry_entries GROUP BY load_no)
+loads AS (SELECT load_no, count(*) AS n_entries FROM (SELECT DISTINCT * FROM registry_entries) GROUP BY load_no)
 SELECT l.load_no, l.n_entries, l.load_no NOT IN (SELECT load_no FROM registry_rejects) AS valid,
        (SELECT count(*) FROM added a WHERE a.load_no = l.load_no) AS n_added
 FROM loads l

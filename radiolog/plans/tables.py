@@ -36,7 +36,13 @@ def id_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_entries(spark: SparkSession, root: str) -> DataFrame:
-    return sources.read_registry_entries(spark, sources.table_path(root, "registry_entries"))
+    """Delivered registry entries, one row per ``(load_no, pos)``: a delivery may
+    repeat an entry, and such copies are identical, so one is kept."""
+    return distinct_entries(sources.read_registry_entries(spark, sources.table_path(root, "registry_entries")))
+
+
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    return entries.dropDuplicates(["load_no", "pos"])
 
 
 def known_radio(col: str = "radio_id"):

@@ -23,6 +23,7 @@ from radiolog.functions import parse_int32, talkgroup
 from radiolog.operators import frames as fr
 from radiolog.plans import feed
 from radiolog.plans.registry import append_registry_loads
+from radiolog.plans.tables import distinct_entries
 from radiolog.sinks import checkpoint_dir
 from radiolog.streaming.sources import read_stream
 
@@ -233,7 +234,7 @@ def stream_registry_loads(
     base = [sources.table_path(root, "id_history")]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        append_registry_loads(spark, batch, base, target)
+        append_registry_loads(spark, distinct_entries(batch), base, target)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, trigger).start(), True)

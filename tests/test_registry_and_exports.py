@@ -107,6 +107,19 @@ def test_invalid_load_writes_nothing(spark, tmp_path):
     assert rejects == {(7, 1): "bad_callsign", (9, 0): "bad_radio_id"}
 
 
+def test_repeated_entries_count_once(spark, small_root, tmp_path):
+    entries = pq.read_table(f"{small_root}/registry_entries.parquet")
+    doubled = pa.concat_tables([entries, entries.slice(0, 4)])  # made-up repeated delivery of four entries
+    root = str(tmp_path / "doubled")
+    os.makedirs(root)
+    pq.write_table(doubled, f"{root}/registry_entries.parquet")
+    os.symlink(f"{small_root}/id_history.parquet", f"{root}/id_history.parquet")
+    assert registry.registry_rows(spark, root).count() == entries.num_rows
+    counts = {r.load_no: (r.n_entries, r.n_added) for r in registry.load_registry_counts(spark, root).collect()}
+    assert counts == {1: (3, 3), 2: (3, 1), 3: (4, 2)}
+    assert diff(rows_of_spark(registry.replay_registry_rows(spark, root)), rows_of_spark(registry.replay_registry_rows(spark, small_root))) is None
+
+
 def _history_from(spark, root, tmp_path):
     target = str(tmp_path / "history")
     registry.replay_registry_loads(spark, root, target=target)

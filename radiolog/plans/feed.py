@@ -306,9 +306,10 @@ def ingest_frames_into(
 
     Every append is compared with what its table already holds, so running the job
     again over the same frames, or retrying it after a failure, adds nothing twice.
+    The three steps read the same input files (a file scan keeps the file list it
+    was created with); reading them again is cheaper than writing a copy.
     """
-    checkpoint_dir(spark)
-    split = fr.split_frames(frames_df).checkpoint(eager=True)
+    split = fr.split_frames(frames_df)
 
     rejects = fr.frame_rejects(split).unionByName(
         fr.finished_calls(split)

@@ -24,7 +24,6 @@ from radiolog.operators import frames as fr
 from radiolog.plans import feed
 from radiolog.plans.registry import append_registry_loads
 from radiolog.plans.tables import distinct_entries
-from radiolog.sinks import checkpoint_dir
 from radiolog.streaming.sources import read_stream
 
 
@@ -52,8 +51,7 @@ def ingest_micro_batch(
     stored_paths: list[str],
 ) -> None:
     """One micro-batch of the ingest: quarantine, then calls, then cursor rows."""
-    checkpoint_dir(spark)
-    split = fr.split_frames(sources.spread(batch, "cbridge", "fetched_at")).checkpoint(eager=True)
+    split = fr.split_frames(sources.spread(batch, "cbridge", "fetched_at"))
     rejects = fr.frame_rejects(split).unionByName(
         fr.finished_calls(split)
         .filter(F.col("reason").isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -306,28 +307,32 @@ def ingest_frames_into(
 
     Every append is compared with what its table already holds, so running the job
     again over the same frames, or retrying it after a failure, adds nothing twice.
-    The three steps read the same input files (a file scan keeps the file list it
-    was created with); reading them again is cheaper than writing a copy.
+    The split frames feed all three steps, so they are kept in executor memory
+    (spilling to local disk) for the job; a lost executor recomputes its share
+    from the input files, which do not change.
     """
-    split = fr.split_frames(frames_df)
-
-    rejects = fr.frame_rejects(split).unionByName(
-        fr.finished_calls(split)
-        .filter(F.col("reason").isNotNull())
-        .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
-    )
-    rejects = _anti_append(spark, rejects, rejects_path, schemas.CALL_REJECTS, [f.name for f in schemas.CALL_REJECTS.fields])
-    rejects.write.mode("append").parquet(rejects_path)
-
-    fresh = append_calls(spark, fr.decoded_calls_from_split(split), calls_path, stored_paths)
-
-    act = fr.accepted_frames(split)
-    cursor = parse_int32("update_number")
-    log = act.filter((F.size("done_records") > 0) & cursor.isNotNull()).select(
-        "cbridge", F.col("fetched_at").alias("time"), cursor.alias("update_number")
-    )
-    log = _anti_append(spark, log, log_path, schemas.INGEST_LOG, ["cbridge", "time", "update_number"])
-    log.write.mode("append").parquet(log_path)
+    split = fr.split_frames(frames_df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = fr.frame_rejects(split).unionByName(
+            fr.finished_calls(split)
+            .filter(F.col("reason").isNotNull())
+            .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
+        )
+        rejects = _anti_append(
+            spark, rejects, rejects_path, schemas.CALL_REJECTS, [f.name for f in schemas.CALL_REJECTS.fields]
+        )
+        rejects.write.mode("append").parquet(rejects_path)
+
+        fresh = append_calls(spark, fr.decoded_calls_from_split(split), calls_path, stored_paths)
+
+        cursor = parse_int32("update_number")
+        log = fr.accepted_frames(split).filter((F.size("done_records") > 0) & cursor.isNotNull()).select(
+            "cbridge", F.col("fetched_at").alias("time"), cursor.alias("update_number")
+        )
+        log = _anti_append(spark, log, log_path, schemas.INGEST_LOG, ["cbridge", "time", "update_number"])
+        log.write.mode("append").parquet(log_path)
+    finally:
+        split.unpersist()
     return fresh
 
 

@@ -15,6 +15,7 @@ ahead, and every late row must still count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,24 +51,28 @@ def ingest_micro_batch(
     rejects_path: str,
     stored_paths: list[str],
 ) -> None:
-    """One micro-batch of the ingest: quarantine, then calls, then cursor rows."""
-    split = fr.split_frames(sources.spread(batch, "cbridge", "fetched_at"))
-    rejects = fr.frame_rejects(split).unionByName(
-        fr.finished_calls(split)
-        .filter(F.col("reason").isNotNull())
-        .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
-    )
-    rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-
-    decoded = fr.decoded_calls_from_split(split)
-    fresh = feed.new_calls(spark, decoded, list(stored_paths) + [calls_path])
-    fresh.hint("rebalance", "call_date").write.mode("append").partitionBy("call_date").parquet(calls_path)
-
-    cursor = parse_int32("update_number")
-    log = fr.accepted_frames(split).filter((F.size("done_records") > 0) & cursor.isNotNull()).select(
-        "cbridge", F.col("fetched_at").alias("time"), cursor.alias("update_number")
-    )
-    log.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+    """One micro-batch of the ingest: quarantine, then calls, then cursor rows.
+
+    The split frames feed all three writes and are kept in executor memory
+    (spilling to disk) for the micro-batch."""
+    split = fr.split_frames(sources.spread(batch, "cbridge", "fetched_at")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = fr.frame_rejects(split).unionByName(
+            fr.finished_calls(split)
+            .filter(F.col("reason").isNotNull())
+            .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
+        )
+        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+
+        feed.append_calls(spark, fr.decoded_calls_from_split(split), calls_path, stored_paths)
+
+        cursor = parse_int32("update_number")
+        log = fr.accepted_frames(split).filter((F.size("done_records") > 0) & cursor.isNotNull()).select(
+            "cbridge", F.col("fetched_at").alias("time"), cursor.alias("update_number")
+        )
+        log.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+    finally:
+        split.unpersist()
 
 
 def start_ingest(

@@ -53,11 +53,6 @@ def load_validity(entries: DataFrame) -> DataFrame:
     )
 
 
-def version_key(df: DataFrame) -> list:
-    """Join key of a version: radio ID and the seven attributes, null read as ''."""
-    return [F.col("radio_id")] + [F.coalesce(F.col(c), F.lit("")) for c in schemas.USER_ATTRIBUTES]
-
-
 def _with_key(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.coalesce(F.col(c), F.lit("")).alias(f"_k_{c}") for c in schemas.USER_ATTRIBUTES])
 

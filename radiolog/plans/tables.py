@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog import sources
-from radiolog.functions import talkgroup
-from radiolog.operators.views import utc_date
 
 
 def call_log(spark: SparkSession, root: str) -> DataFrame:
@@ -15,13 +13,6 @@ def call_log(spark: SparkSession, root: str) -> DataFrame:
     return sources.spread(sources.read_call_log(spark, sources.table_path(root, "call_log")), "id")
 
 
-def calls_with_talkgroup(spark: SparkSession, root: str) -> DataFrame:
-    """Stored calls with the derived ``talkgroup`` and UTC ``call_date``."""
-    return call_log(spark, root).withColumn("talkgroup", talkgroup("dest_group")).withColumn(
-        "call_date", utc_date("time")
-    )
-
-
 def frames(spark: SparkSession, root: str) -> DataFrame:
     """Captured responses; spread over enough tasks for decoding."""
     return sources.spread(sources.read_frames(spark, sources.table_path(root, "frames")), "cbridge", "fetched_at")

@@ -86,6 +86,13 @@ def test_replay_adds_versions_in_order(spark, small_root, tmp_path):
     assert users[3100004].radio_id == 3100004 and users[3100004].callsign == "K7DDD"
 
 
+def test_load_rows_without_writing_match_the_load(spark, small_root, tmp_path):
+    for load_no in (1, 2, 3):
+        planned = registry.load_registry_rows(spark, small_root, load_no)
+        written = registry.load_registry(spark, small_root, load_no, target=str(tmp_path / f"h{load_no}"))
+        assert diff(rows_of_spark(planned), rows_of_spark(written)) is None
+
+
 def test_invalid_load_writes_nothing(spark, tmp_path):
     root = str(tmp_path / "root")
     os.makedirs(root)

@@ -304,14 +304,22 @@ def radio_roaming(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize_call_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rewrite the stored calls as the call table: no insertion id, the derived
-    talkgroup, partitioned by UTC ``call_date``. A rerun replaces the table.
-
-    Rows are rebalanced on ``call_date``: adaptive execution splits a day that is
-    too large for one writer into pieces of the advisory size and merges small
-    days, without a sampling pass over the input. Each file is sorted by
-    ``radio_id`` so Parquet statistics skip files for single-radio lookups.
+    talkgroup, partitioned by UTC ``call_date``.
+
+    Each run writes a new ``version=<UTC stamp>`` folder under ``target`` and
+    returns it; readers take the newest version (:func:`read_call_table`), so a
+    rerun replaces the table for readers without deleting anything, and rows are
+    never doubled. Rows are rebalanced on ``call_date``: adaptive execution splits
+    a day that is too large for one writer into pieces of the advisory size and
+    merges small days, without a sampling pass over the input. Each file is sorted
+    by ``radio_id`` so Parquet statistics skip files for single-radio lookups.
     """
+    import datetime as dt
+    import uuid
+
     target = target or f"{sources.work_root(spark)}/calls"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    folder = f"{target.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
     calls = call_log(spark, root).select(
         *[c for c in schemas.CALL_COLUMNS if c not in ("talkgroup", "call_date")],
         talkgroup("dest_group").alias("talkgroup"),
@@ -320,11 +328,19 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     (
         calls.hint("rebalance", "call_date")
         .sortWithinPartitions("call_date", "radio_id", "time")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("call_date")
-        .parquet(target)
+        .parquet(folder)
     )
-    return sources.read_calls(spark, target)
+    return read_call_table(spark, target)
+
+
+def read_call_table(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of a call table written by :func:`materialize_call_table`."""
+    from radiolog.sinks import newest_version
+
+    folder = newest_version(spark, target)
+    return sources.read_calls(spark, folder or f"{target.rstrip('/')}/version=none")
 
 
 # Reference SQL (DuckDB) of the jobs above, over views named after the tables.

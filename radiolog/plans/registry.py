@@ -3,6 +3,8 @@ validation and loading, and grouping radios into operators."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,13 +185,14 @@ def append_registry_loads(
     checkpoint_dir(spark)
     added = added.checkpoint(eager=True)
     loads = sorted(r["load_no"] for r in added.select("load_no").distinct().collect())
+    run = uuid.uuid4().hex
     for n in loads:
-        staging = f"{target.rstrip('/')}/_staging-load_no={n}"
+        staging = f"{target.rstrip('/')}/_staging-{run}-load_no={n}"
         (
             added.filter(F.col("load_no") == n)
             .drop("load_no")
             .repartition("radio_id")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .parquet(staging)
         )
         publish_folder(spark, staging, f"{target.rstrip('/')}/load_no={n}")

@@ -3,9 +3,19 @@
 from radiolog.sinks.files import (
     checkpoint_dir,
     exists,
+    newest_version,
     publish_folder,
     write_json_rows,
+    write_once,
     write_single_text_file,
 )
 
-__all__ = ["checkpoint_dir", "exists", "publish_folder", "write_json_rows", "write_single_text_file"]
+__all__ = [
+    "checkpoint_dir",
+    "exists",
+    "newest_version",
+    "publish_folder",
+    "write_json_rows",
+    "write_once",
+    "write_single_text_file",
+]

@@ -41,9 +41,12 @@ def write_single_text_file(lines: DataFrame, path: str, line_sep: str = "\n", or
 
     Rows are ordered by ``order_by`` inside the single writer task. The rows are
     written to a staging folder next to ``path`` and the one part file is renamed
-    into place, so readers never see a partial file.
+    into place, so readers never see a partial file. An existing file at ``path``
+    is never replaced: the call fails instead.
     """
     spark = lines.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     one = lines.repartition(1)
     if order_by is not None:
@@ -54,8 +57,6 @@ def write_single_text_file(lines: DataFrame, path: str, line_sep: str = "\n", or
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     parts = [s.getPath() for s in fs.listStatus(stage_p) if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, False)
     if parts:
         fs.rename(parts[0], target)
     else:
@@ -87,9 +88,33 @@ def publish_folder(spark: SparkSession, staging: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
-def write_json_rows(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Any result as JSON lines: nulls kept, timestamps as UTC ``...T...mmmZ`` text."""
+def write_json_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Any result as JSON lines: nulls kept, timestamps as UTC ``...T...mmmZ`` text.
+    By default an existing folder is an error, never replaced."""
     writer = df.write.mode(mode)
     for k, v in JSON_OPTIONS.items():
         writer = writer.option(k, v)
     writer.json(path)
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` as Parquet into ``folder`` unless a completed write is already
+    there (its ``_SUCCESS`` marker exists). Used for outputs keyed by a
+    micro-batch, so a replayed batch adds nothing and nothing is replaced.
+    Returns whether it wrote."""
+    spark = df.sparkSession
+    if exists(spark, f"{folder.rstrip('/')}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest ``version=<stamp>`` folder under ``path`` (stamps sort by time)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("version=")
+    )
+    return f"{path.rstrip('/')}/{names[-1]}" if names else None

@@ -1,13 +1,14 @@
 """Streaming jobs.
 
-Writers used per micro-batch:
+Writers used per micro-batch (all append-only; nothing is deleted or replaced):
 
 * call table: new calls are compared with the stored keys before each append, so
   a replayed micro-batch finds its own rows already stored and adds nothing;
-* quarantine and cursor log: each micro-batch overwrites its own
-  ``batch_id=<n>`` partition, so a replay rewrites the same rows;
-* running aggregates: complete output mode, each micro-batch replaces the result
-  table; their state holds one row per talkgroup, radio or bridge.
+* quarantine and cursor log: each micro-batch writes its own ``batch_id=<n>``
+  folder once; a replayed batch finds the completed folder and skips it;
+* running aggregates: update output mode; each micro-batch writes the groups it
+  changed to its own ``batch_id=<n>`` folder, and readers take the newest row per
+  group (:func:`read_running`). State holds one row per talkgroup, radio or bridge.
 
 No watermark is used: the feed's calls may arrive hours late or be dated a year
 ahead, and every late row must still count.
@@ -25,6 +26,7 @@ from radiolog.operators import frames as fr
 from radiolog.plans import feed
 from radiolog.plans.registry import append_registry_loads
 from radiolog.plans.tables import distinct_entries
+from radiolog.sinks import write_once
 from radiolog.streaming.sources import read_stream
 
 
@@ -62,7 +64,7 @@ def ingest_micro_batch(
             .filter(F.col("reason").isNotNull())
             .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
         )
-        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        write_once(rejects, f"{rejects_path}/batch_id={batch_id}")
 
         feed.append_calls(spark, fr.decoded_calls_from_split(split), calls_path, stored_paths)
 
@@ -70,7 +72,7 @@ def ingest_micro_batch(
         log = fr.accepted_frames(split).filter((F.size("done_records") > 0) & cursor.isNotNull()).select(
             "cbridge", F.col("fetched_at").alias("time"), cursor.alias("update_number")
         )
-        log.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        write_once(log, f"{log_path}/batch_id={batch_id}")
     finally:
         split.unpersist()
 
@@ -128,22 +130,33 @@ def stream_call_rejects(
     stream = read_stream(spark, sources.table_path(root, "frames"), schemas.FRAMES, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fr.call_rejects(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_once(fr.call_rejects(batch), f"{path}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, trigger).start(), True)
     return sources.read_table(spark, path, schemas.CALL_REJECTS).select(*[f.name for f in schemas.CALL_REJECTS.fields])
 
 
-def _complete(spark: SparkSession, agg: DataFrame, path: str, checkpoint: str, trigger, transform=None):
+def _running(agg: DataFrame, path: str, checkpoint: str, trigger):
+    """Run an aggregate in update mode, appending each micro-batch's changed groups
+    to ``path/batch_id=<n>`` once."""
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(path)
+        write_once(batch, f"{path}/batch_id={batch_id}")
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = agg.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def read_running(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current result of a running aggregate: for each group, the row written by
+    the latest micro-batch that changed it."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
+    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
 def _calls_stream(spark: SparkSession, root: str, max_files_per_trigger):
     return read_stream(spark, sources.table_path(root, "call_log"), schemas.CALL_LOG, max_files_per_trigger)
 
@@ -160,8 +173,8 @@ def stream_talkgroup_activity(
         F.count(F.lit(1)).alias("n_calls"), F.max("time").alias("last_heard")
     )
     path = f"{target}/talkgroup_activity"
-    _run(_complete(spark, agg, path, checkpoint, trigger), True)
-    return spark.read.parquet(path)
+    _run(_running(agg, path, checkpoint, trigger), True)
+    return read_running(spark, path, ["talkgroup"])
 
 
 def stream_last_heard(
@@ -174,8 +187,8 @@ def stream_last_heard(
     calls = _calls_stream(spark, root, max_files_per_trigger).filter(F.col("radio_id") > 0)
     agg = calls.groupBy("radio_id").agg(F.max("time").alias("last_heard"), F.count(F.lit(1)).alias("n_calls"))
     path = f"{target}/last_heard"
-    _run(_complete(spark, agg, path, checkpoint, trigger), True)
-    return spark.read.parquet(path)
+    _run(_running(agg, path, checkpoint, trigger), True)
+    return read_running(spark, path, ["radio_id"])
 
 
 def bridge_activity_aggregate(frames_df: DataFrame) -> DataFrame:
@@ -203,8 +216,8 @@ def stream_bridge_activity(
     checkpoint = checkpoint or f"{target}/_checkpoints/bridge_activity"
     stream = read_stream(spark, sources.table_path(root, "frames"), schemas.FRAMES, max_files_per_trigger)
     path = f"{target}/bridge_activity"
-    _run(_complete(spark, bridge_activity_aggregate(stream), path, checkpoint, trigger), True)
-    return spark.read.parquet(path)
+    _run(_running(bridge_activity_aggregate(stream), path, checkpoint, trigger), True)
+    return read_running(spark, path, ["cbridge"])
 
 
 def active_calls_stream(
@@ -214,13 +227,14 @@ def active_calls_stream(
     """Calls in progress per bridge, kept current as frames stream in.
 
     The state is one newest frame per bridge (whole active arrays are compared,
-    so an idle frame clears a bridge), exploded into rows at each micro-batch."""
+    so an idle frame clears a bridge); the current frames are exploded into rows
+    when read."""
     target = target or sources.work_root(spark)
     checkpoint = checkpoint or f"{target}/_checkpoints/active_calls"
     stream = read_stream(spark, sources.table_path(root, "frames"), schemas.FRAMES, max_files_per_trigger)
     path = f"{target}/active_calls"
-    _run(_complete(spark, feed.newest_active(stream), path, checkpoint, trigger, feed.explode_active), True)
-    return spark.read.parquet(path)
+    _run(_running(feed.newest_active(stream), path, checkpoint, trigger), True)
+    return feed.explode_active(read_running(spark, path, ["cbridge"]))
 
 
 def stream_registry_loads(

@@ -16,6 +16,7 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(He
 TG_PIECES = ["Oregon", " 1", " 10", "~2", "-", "15", "-2", ".CC", ".cc", ".west", "I.84", "Idaho 1", "BC 1",
              "PNWR 2", "Audio Test 2", "SoCal 2", "\n", " ", "é", "Parrot 1", "x"]
 NUM_PIECES = ["-", "+", "1", "0", "5", ".", "e", "E", "Infinity", " ", "%", "dBm", "n/a", " ", "\t", "x", "99"]
+# Label pieces are made up for the test.
 ID_PIECES = ["K7", "AAA", " ", "12", "3100001", "007", "99999999999", "٣", "-", "Unknown"]
 
 

@@ -57,6 +57,7 @@ def small_root(tmp_path):
     _write(f"{root}/registry_entries.parquet", entries, ENTRIES)
     _write(f"{root}/id_history.parquet", [], HISTORY)
     t = dt.datetime(2024, 1, 15, 18, 0, 0, 100000, tzinfo=UTC)
+    # Made-up calls for the test.
     calls = [
         (1, t, 2.5, "Hill 311001", 311001, "K7AAA 3100001", 3100001, "Oregon 1-2"),
         (2, t + dt.timedelta(minutes=5), 4.0, "Hill 311001", 311001, "K7BBB 3100002", 3100002, "Oregon 1~2-15"),
@@ -97,6 +98,7 @@ def test_invalid_load_writes_nothing(spark, tmp_path):
     root = str(tmp_path / "root")
     os.makedirs(root)
     at = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    # Made-up entries for the test: one over-long callsign, one unreadable radio ID.
     entries = [
         _user(7, at, 0, "3100001", "K7AAA", "a", "b", "c", "d"),
         _user(7, at, 1, "3100002", "K7AAAAAAAAAAAAAAA", "a", "b", "c", "d"),

@@ -9,6 +9,8 @@ value rather than once per call.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,18 @@ def in_window(spark: SparkSession, root: str, as_of=None, since=None) -> DataFra
     """Calls with ``time`` strictly after ``as_of - since`` (default 2 days).
 
     There is no upper bound: calls dated after ``as_of`` count. The bound is a
-    literal, so the filter is pushed into the Parquet scan.
+    literal, so the filter is pushed into the Parquet scan. When the calls are
+    stored as the call table partitioned by UTC ``call_date``, the equivalent
+    date bound is added as well, so only the days in the window are listed and
+    read (Spark does not derive a partition filter from a ``time`` filter).
     """
     start = params.window_start_micros(spark, as_of, since, "2 days")
-    return call_log(spark, root).filter(F.col("time") > F.timestamp_micros(F.lit(start)))
+    calls = call_log(spark, root)
+    cond = F.col("time") > F.timestamp_micros(F.lit(start))
+    if "call_date" in calls.columns:
+        first_day = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=start)
+        cond = cond & (F.col("call_date") >= F.lit(first_day.date()))
+    return calls.filter(cond)
 
 
 def talkgroup_names(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +324,6 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     merges small days, without a sampling pass over the input. Each file is sorted
     by ``radio_id`` so Parquet statistics skip files for single-radio lookups.
     """
-    import datetime as dt
     import uuid
 
     target = target or f"{sources.work_root(spark)}/calls"

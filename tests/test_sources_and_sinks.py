@@ -56,3 +56,20 @@ def test_write_once_skips_a_completed_folder(spark, tmp_path):
     assert write_once(df, folder) is True
     assert write_once(df, folder) is False
     assert spark.read.parquet(folder).count() == 5
+
+
+def test_window_queries_prune_a_partitioned_call_table(spark, sf01, tmp_path):
+    from radiolog.plans import calls
+    from tests.compare import diff, rows_of_spark
+
+    table = calls.materialize_call_table(spark, sf01, target=str(tmp_path / "calls"))
+    version = sorted(os.listdir(tmp_path / "calls"))[-1]
+    root = tmp_path / "root"
+    root.mkdir()
+    os.symlink(tmp_path / "calls" / version, root / "call_log.parquet")
+    as_of = "2024-12-31 00:00:00"
+    on_table = calls.talkgroup_activity(spark, str(root), as_of=as_of)
+    assert diff(rows_of_spark(on_table), rows_of_spark(calls.talkgroup_activity(spark, sf01, as_of=as_of)), ordered=True) is None
+    plan = on_table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(call_date" in plan and "call_date#" in plan and ">= 2024-12-29" in plan
+    assert table.count() == spark.read.parquet(f"{sf01}/call_log.parquet").count()

@@ -106,13 +106,19 @@ def duplicate_reports(spark: SparkSession, root: str) -> DataFrame:
     return agg.filter(F.col("n_deliveries") > 1)
 
 
-def _call_dates(calls: DataFrame, limit: int = 5000):
-    """Distinct UTC dates of a set of calls, for pruning stored-call scans; None
-    (read everything) when there are more than ``limit``."""
-    dates = [r[0] for r in calls.select(utc_date("time").alias("d")).distinct().limit(limit + 1).collect()]
+def _utc_dates(df: DataFrame, col: str, limit: int = 5000):
+    """Distinct UTC dates of ``col``, for pruning reads of stored rows; None (read
+    everything) when there are more than ``limit``. At most ``limit + 1`` small
+    values reach the driver."""
+    dates = [r[0] for r in df.select(utc_date(col).alias("d")).distinct().limit(limit + 1).collect()]
     return None if len(dates) > limit else dates
 
 
+def _call_dates(calls: DataFrame, limit: int = 5000):
+    """Distinct UTC dates of a set of calls (see :func:`_utc_dates`)."""
+    return _utc_dates(calls, "time", limit)
+
+
 def redelivered_stored_calls(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries of calls already stored: how often, and whether the delivered
     durations agree with the stored one.
@@ -265,11 +271,22 @@ def new_calls(spark: SparkSession, decoded: DataFrame, stored_paths: list[str])
     return fresh.checkpoint(eager=True)
 
 
-def _anti_append(spark: SparkSession, rows: DataFrame, path: str, schema, keys: list[str]) -> DataFrame:
-    """Rows not already stored at ``path``, compared null-safely on ``keys``."""
+def _anti_append(
+    spark: SparkSession, rows: DataFrame, path: str, schema, keys: list[str], time_col: str | None = None
+) -> DataFrame:
+    """Rows not already stored at ``path``, compared null-safely on ``keys``.
+
+    With ``time_col`` (a key column), only stored rows on the UTC dates present in
+    ``rows`` are read, so the comparison does not grow with the table's history.
+    """
     if not exists(spark, path):
         return rows
-    stored = spark.read.schema(schema).parquet(path).select(*keys).distinct()
+    stored = spark.read.schema(schema).parquet(path)
+    if time_col is not None:
+        dates = _utc_dates(rows, time_col)
+        if dates is not None:
+            stored = stored.filter(sources.tables.on_utc_dates(time_col, dates))
+    stored = stored.select(*keys).distinct()
     cond = None
     for k in keys:
         c = rows[k].eqNullSafe(stored[k])
@@ -319,7 +336,7 @@ def ingest_frames_into(
             .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
         )
         rejects = _anti_append(
-            spark, rejects, rejects_path, schemas.CALL_REJECTS, [f.name for f in schemas.CALL_REJECTS.fields]
+            spark, rejects, rejects_path, schemas.CALL_REJECTS, [f.name for f in schemas.CALL_REJECTS.fields], "fetched_at"
         )
         rejects.write.mode("append").parquet(rejects_path)
 
@@ -329,7 +346,7 @@ def ingest_frames_into(
         log = fr.accepted_frames(split).filter((F.size("done_records") > 0) & cursor.isNotNull()).select(
             "cbridge", F.col("fetched_at").alias("time"), cursor.alias("update_number")
         )
-        log = _anti_append(spark, log, log_path, schemas.INGEST_LOG, ["cbridge", "time", "update_number"])
+        log = _anti_append(spark, log, log_path, schemas.INGEST_LOG, ["cbridge", "time", "update_number"], "time")
         log.write.mode("append").parquet(log_path)
     finally:
         split.unpersist()

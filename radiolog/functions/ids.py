@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space PostgreSQL and Java both skip around an integer: space, TAB, LF, VT, FF, CR.
+# White space allowed around an integer: space, TAB, LF, VT, FF, CR.
 _INT_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*\z"
 
 

@@ -26,11 +26,11 @@ ANYTONE_HEADER = ("No.", "Radio ID", "Callsign", "Name", "City", "State", "Count
 # Fixed values of the numbered contact file's last two columns.
 ANYTONE_CALL_TYPE = "Private Call"
 ANYTONE_CALL_ALERT = "None"
-# File names of the export bundle.
+# Default file names of the export bundle (configurable per call).
 BUNDLE_FILES = {
-    "tyt": "pnwusers-md-uv380.csv",
-    "anytone": "pnwusers-anytone-878.csv",
-    "roster_json": "pnwusers.json",
+    "tyt": "contacts-tyt.csv",
+    "anytone": "contacts-anytone.csv",
+    "roster_json": "roster.json",
 }
 
 
@@ -179,24 +179,29 @@ def talkgroup_activity_json(spark: SparkSession, root: str, as_of=None, since=No
     return out
 
 
-def export_bundle(heard: DataFrame, out_dir: str) -> DataFrame:
+def export_bundle(heard: DataFrame, out_dir: str, file_names: dict | None = None) -> DataFrame:
     """Write both contact files and the roster JSON of ``heard`` users into
-    ``out_dir`` from one pinned snapshot; one row per file with its record count."""
+    ``out_dir`` from one pinned snapshot; one row per file with its record count.
+    ``file_names`` overrides the default names per kind (``tyt``, ``anytone``,
+    ``roster_json``)."""
+    names = {**BUNDLE_FILES, **(file_names or {})}
     spark = heard.sparkSession
     checkpoint_dir(spark)
     pinned = heard.checkpoint(eager=True)
     contact_rows = contacts_of(pinned)
     numbered = numbered_contacts(contact_rows)
     folder = out_dir.rstrip("/")
-    tyt = export_tyt(contact_rows, f"{folder}/{BUNDLE_FILES['tyt']}", numbered)
-    anytone = export_anytone(contact_rows, f"{folder}/{BUNDLE_FILES['anytone']}", numbered)
-    export_roster_json(pinned, f"{folder}/{BUNDLE_FILES['roster_json']}")
+    tyt = export_tyt(contact_rows, f"{folder}/{names['tyt']}", numbered)
+    anytone = export_anytone(contact_rows, f"{folder}/{names['anytone']}", numbered)
+    export_roster_json(pinned, f"{folder}/{names['roster_json']}")
     return spark.createDataFrame(
         [("tyt", tyt.count()), ("anytone", anytone.count()), ("roster_json", 1)], "kind string, n_lines bigint"
     )
 
 
-def export_contact_bundle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def export_contact_bundle(
+    spark: SparkSession, root: str, out_dir: str | None = None, file_names: dict | None = None
+) -> DataFrame:
     """Write both contact files and the roster JSON from one snapshot.
 
     The heard-user view is computed once and pinned with a reliable checkpoint,
@@ -205,7 +210,7 @@ def export_contact_bundle(spark: SparkSession, root: str, out_dir: str | None =
     Returns one row per file with its record count.
     """
     folder = _out_dir(spark, out_dir)
-    return export_bundle(views.last_heard_users(call_log(spark, root), id_history(spark, root)), folder)
+    return export_bundle(views.last_heard_users(call_log(spark, root), id_history(spark, root)), folder, file_names)
 
 
 # Reference SQL (DuckDB) of the export jobs, over views named after the tables.

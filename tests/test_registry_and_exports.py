@@ -142,17 +142,20 @@ def test_contact_files_bytes(spark, small_root, tmp_path):
     out = str(tmp_path / "bundle")
     counts = {r.kind: r.n_lines for r in exports.export_contact_bundle(spark, root, out_dir=out).collect()}
     assert counts == {"tyt": 2, "anytone": 3, "roster_json": 1}
-    tyt = open(f"{out}/pnwusers-md-uv380.csv", "rb").read()
+    tyt = open(f"{out}/contacts-tyt.csv", "rb").read()
     assert tyt == (b'3100002,K7BBB,"",Coeur D\'Alene,Idaho,,United States\n'
                    b'3100001,K7AAA,Mary-Ann,"Bend, East",Oregon,,United States\n')
-    anytone = open(f"{out}/pnwusers-anytone-878.csv", "rb").read()
+    anytone = open(f"{out}/contacts-anytone.csv", "rb").read()
     assert anytone == (b"No.,Radio ID,Callsign,Name,City,State,Country,Remarks,Call Type,Call Alert\r\n"
                        b'1,3100002,K7BBB,"",Coeur D\'Alene,Idaho,United States,,Private Call,None\r\n'
                        b'2,3100001,K7AAA,Mary-Ann,"Bend, East",Oregon,United States,,Private Call,None\r\n')
-    doc = open(f"{out}/pnwusers.json", "rb").read().decode()
+    doc = open(f"{out}/roster.json", "rb").read().decode()
     assert doc.startswith('[{"radio_id":3100009,"callsign":null,"name":null,"city":null,"state":null,"country":null,'
                           '"last_heard":"2024-01-15T19:00:00.100Z"},')
-    assert sorted(os.listdir(out)) == ["pnwusers-anytone-878.csv", "pnwusers-md-uv380.csv", "pnwusers.json"]
+    assert sorted(os.listdir(out)) == ["contacts-anytone.csv", "contacts-tyt.csv", "roster.json"]
+    named = str(tmp_path / "named")
+    exports.export_contact_bundle(spark, root, out_dir=named, file_names={"tyt": "radio-a.csv"})
+    assert sorted(os.listdir(named)) == ["contacts-anytone.csv", "radio-a.csv", "roster.json"]
 
 
 def test_contacts_with_initial(spark, small_root, tmp_path):

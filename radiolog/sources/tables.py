@@ -35,8 +35,13 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_frames(spark: SparkSession, path: str) -> DataFrame:
-    """Captured feed responses: ``cbridge, fetched_at, body``."""
+def read_frames(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Captured feed responses: ``cbridge, fetched_at, body``; with ``streaming``,
+    a stream of the files as they arrive, oldest first."""
+    if streaming:
+        from radiolog.streaming.sources import read_stream
+
+        return read_stream(spark, path, schemas.FRAMES, max_files_per_trigger)
     return read_table(spark, path, schemas.FRAMES)
 
 

@@ -11,6 +11,7 @@ Layout:
 * ``operators``  DataFrame-to-DataFrame steps: frame decoding, registry cleaning, views
 * ``plans``      the named jobs, each a function of ``(spark, root, ...)``
 * ``streaming``  Structured Streaming versions of ingest and of the running aggregates
+* ``sinks``      single-file exports, atomic folder publishing, write-once folders, JSON rows
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["sources", "functions", "operators", "plans", "streaming", "sinks"]

@@ -8,6 +8,15 @@ the write and the commit of progress) changes nothing.
 from radiolog.streaming.jobs import (
     active_calls_stream,
     ingest_frames_stream,
+    read_active_calls,
+    read_running,
+    start_active_calls,
+    start_bridge_activity,
+    start_call_rejects,
+    start_ingest,
+    start_last_heard,
+    start_registry_loads,
+    start_talkgroup_activity,
     stream_bridge_activity,
     stream_call_rejects,
     stream_last_heard,
@@ -19,7 +28,16 @@ from radiolog.streaming.sources import read_stream
 __all__ = [
     "active_calls_stream",
     "ingest_frames_stream",
+    "read_active_calls",
+    "read_running",
     "read_stream",
+    "start_active_calls",
+    "start_bridge_activity",
+    "start_call_rejects",
+    "start_ingest",
+    "start_last_heard",
+    "start_registry_loads",
+    "start_talkgroup_activity",
     "stream_bridge_activity",
     "stream_call_rejects",
     "stream_last_heard",

@@ -115,6 +115,17 @@ def ingest_frames_stream(
     return sources.read_calls(spark, f"{target}/calls")
 
 
+def start_call_rejects(spark: SparkSession, frames_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start the quarantine stream: each micro-batch's rejects go to
+    ``path/batch_id=<n>`` once. Returns the StreamingQuery."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_once(fr.call_rejects(batch), f"{path}/batch_id={batch_id}")
+
+    writer = frames_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def stream_call_rejects(
     spark: SparkSession,
     root: str,
@@ -123,17 +134,13 @@ def stream_call_rejects(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Quarantine stream: the rejects of each micro-batch, written as it arrives."""
+    """Quarantine stream over the data root's frames, run until the available
+    input is processed; returns every reject written so far."""
     target = target or sources.work_root(spark)
     checkpoint = checkpoint or f"{target}/_checkpoints/rejects"
     path = f"{target}/call_rejects"
     stream = read_stream(spark, sources.table_path(root, "frames"), schemas.FRAMES, max_files_per_trigger)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_once(fr.call_rejects(batch), f"{path}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    _run(_trigger(writer, trigger).start(), True)
+    _run(start_call_rejects(spark, stream, path, checkpoint, trigger), True)
     return sources.read_table(spark, path, schemas.CALL_REJECTS).select(*[f.name for f in schemas.CALL_REJECTS.fields])
 
 
@@ -161,6 +168,24 @@ def _calls_stream(spark: SparkSession, root: str, max_files_per_trigger):
     return read_stream(spark, sources.table_path(root, "call_log"), schemas.CALL_LOG, max_files_per_trigger)
 
 
+def start_talkgroup_activity(calls_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start running call counts and last activity per talkgroup over a stream of
+    stored calls. Read the current result with ``read_running(spark, path, ["talkgroup"])``."""
+    agg = calls_stream.groupBy(talkgroup("dest_group").alias("talkgroup")).agg(
+        F.count(F.lit(1)).alias("n_calls"), F.max("time").alias("last_heard")
+    )
+    return _running(agg, path, checkpoint, trigger)
+
+
+def start_last_heard(calls_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start running last-heard time and call count per known radio. Read the
+    current result with ``read_running(spark, path, ["radio_id"])``."""
+    agg = calls_stream.filter(F.col("radio_id") > 0).groupBy("radio_id").agg(
+        F.max("time").alias("last_heard"), F.count(F.lit(1)).alias("n_calls")
+    )
+    return _running(agg, path, checkpoint, trigger)
+
+
 def stream_talkgroup_activity(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
@@ -168,12 +193,8 @@ def stream_talkgroup_activity(
     """Running calls and last activity per talkgroup as stored calls stream in."""
     target = target or sources.work_root(spark)
     checkpoint = checkpoint or f"{target}/_checkpoints/talkgroup_activity"
-    calls = _calls_stream(spark, root, max_files_per_trigger)
-    agg = calls.groupBy(talkgroup("dest_group").alias("talkgroup")).agg(
-        F.count(F.lit(1)).alias("n_calls"), F.max("time").alias("last_heard")
-    )
     path = f"{target}/talkgroup_activity"
-    _run(_running(agg, path, checkpoint, trigger), True)
+    _run(start_talkgroup_activity(_calls_stream(spark, root, max_files_per_trigger), path, checkpoint, trigger), True)
     return read_running(spark, path, ["talkgroup"])
 
 
@@ -184,10 +205,8 @@ def stream_last_heard(
     """Running last-heard time and call count per known radio."""
     target = target or sources.work_root(spark)
     checkpoint = checkpoint or f"{target}/_checkpoints/last_heard"
-    calls = _calls_stream(spark, root, max_files_per_trigger).filter(F.col("radio_id") > 0)
-    agg = calls.groupBy("radio_id").agg(F.max("time").alias("last_heard"), F.count(F.lit(1)).alias("n_calls"))
     path = f"{target}/last_heard"
-    _run(_running(agg, path, checkpoint, trigger), True)
+    _run(start_last_heard(_calls_stream(spark, root, max_files_per_trigger), path, checkpoint, trigger), True)
     return read_running(spark, path, ["radio_id"])
 
 
@@ -207,6 +226,24 @@ def bridge_activity_aggregate(frames_df: DataFrame) -> DataFrame:
     )
 
 
+def start_bridge_activity(frames_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start running per-bridge feed health over a frame stream. Read the current
+    result with ``read_running(spark, path, ["cbridge"])``."""
+    return _running(bridge_activity_aggregate(frames_stream), path, checkpoint, trigger)
+
+
+def start_active_calls(frames_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start keeping each bridge's newest accepted frame. The state is one newest
+    frame per bridge (whole active arrays are compared, so an idle frame clears a
+    bridge); read the calls in progress with :func:`read_active_calls`."""
+    return _running(feed.newest_active(frames_stream), path, checkpoint, trigger)
+
+
+def read_active_calls(spark: SparkSession, path: str) -> DataFrame:
+    """Calls in progress per bridge from a :func:`start_active_calls` output."""
+    return feed.explode_active(read_running(spark, path, ["cbridge"]))
+
+
 def stream_bridge_activity(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
@@ -216,7 +253,7 @@ def stream_bridge_activity(
     checkpoint = checkpoint or f"{target}/_checkpoints/bridge_activity"
     stream = read_stream(spark, sources.table_path(root, "frames"), schemas.FRAMES, max_files_per_trigger)
     path = f"{target}/bridge_activity"
-    _run(_running(bridge_activity_aggregate(stream), path, checkpoint, trigger), True)
+    _run(start_bridge_activity(stream, path, checkpoint, trigger), True)
     return read_running(spark, path, ["cbridge"])
 
 
@@ -224,17 +261,27 @@ def active_calls_stream(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
-    """Calls in progress per bridge, kept current as frames stream in.
-
-    The state is one newest frame per bridge (whole active arrays are compared,
-    so an idle frame clears a bridge); the current frames are exploded into rows
-    when read."""
+    """Calls in progress per bridge, kept current as frames stream in."""
     target = target or sources.work_root(spark)
     checkpoint = checkpoint or f"{target}/_checkpoints/active_calls"
     stream = read_stream(spark, sources.table_path(root, "frames"), schemas.FRAMES, max_files_per_trigger)
     path = f"{target}/active_calls"
-    _run(_running(feed.newest_active(stream), path, checkpoint, trigger), True)
-    return feed.explode_active(read_running(spark, path, ["cbridge"]))
+    _run(start_active_calls(stream, path, checkpoint, trigger), True)
+    return read_active_calls(spark, path)
+
+
+def start_registry_loads(
+    spark: SparkSession, entries_stream: DataFrame, history_paths: list[str], target: str, checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Start applying registry snapshots (whole loads per micro-batch, increasing
+    load order) to the history table at ``target``. Returns the StreamingQuery."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        append_registry_loads(spark, distinct_entries(batch), list(history_paths), target)
+
+    writer = entries_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def stream_registry_loads(
@@ -249,10 +296,5 @@ def stream_registry_loads(
         spark, sources.table_path(root, "registry_entries"), schemas.REGISTRY_ENTRIES, max_files_per_trigger
     )
     base = [sources.table_path(root, "id_history")]
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        append_registry_loads(spark, distinct_entries(batch), base, target)
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    _run(_trigger(writer, trigger).start(), True)
+    _run(start_registry_loads(spark, stream, base, target, checkpoint, trigger), True)
     return sources.read_id_history(spark, target).select(*schemas.HISTORY_COLUMNS)

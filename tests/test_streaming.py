@@ -155,3 +155,22 @@ def test_registry_stream_with_restart(spark, data_dir, scratch, where):
     _publish(staged, folder, len(staged))
     got = streaming.stream_registry_loads(spark, root, target=target, checkpoint=ckpt, max_files_per_trigger=1)
     assert diff(rows_of_spark(got), rows_of_spark(registry.replay_registry_rows(spark, src))) is None
+
+
+def test_running_aggregate_while_files_arrive(spark, sf01, scratch):
+    root, staged, folder = _root_with_stream_input(scratch, sf01, "call_log", N_FILES)
+    stream = streaming.read_stream(spark, folder, streaming.jobs.schemas.CALL_LOG, max_files_per_trigger=1)
+    path, ckpt = f"{scratch}/lh", f"{scratch}/ckpt"
+    query = streaming.start_last_heard(stream, path, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        for upto in (1, N_FILES):
+            _publish(staged, folder, upto)
+            query.processAllAvailable()
+            seen = spark.read.parquet(*staged[:upto]) if upto == 1 else spark.read.parquet(f"{sf01}/call_log.parquet")
+            want = seen.filter("radio_id > 0").groupBy("radio_id").agg(
+                F.max("time").alias("last_heard"), F.count(F.lit(1)).alias("n_calls")
+            )
+            got = streaming.read_running(spark, path, ["radio_id"])
+            assert diff(rows_of_spark(got.select(*want.columns)), rows_of_spark(want)) is None
+    finally:
+        query.stop()

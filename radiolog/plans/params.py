@@ -38,23 +38,43 @@ def instant(value=None) -> Column:
     return F.timestamp_micros(F.lit(instant_micros(value)))
 
 
+def _minus_months(moment: dt.datetime, months: int) -> dt.datetime:
+    """Calendar months back on a UTC date-time; the day is clamped to the month's end."""
+    import calendar
+
+    index = moment.year * 12 + (moment.month - 1) - months
+    year, month = divmod(index, 12)
+    day = min(moment.day, calendar.monthrange(year, month + 1)[1])
+    return moment.replace(year=year, month=month + 1, day=day)
+
+
 def window_start_micros(spark: SparkSession, as_of=None, since=None, default: str = "2 days") -> int:
-    """``as_of - since`` in epoch microseconds.
+    """``as_of - since`` in epoch microseconds, computed in UTC.
 
-    ``since`` is a ``timedelta`` or Spark interval text (``2 days``, ``1 week 3 hours``);
-    empty or None means ``default``. Text Spark cannot read raises instead of
+    ``since`` is a ``timedelta`` or Spark interval text (``2 days``, ``1 week 3 hours``,
+    ``1 month``); empty or None means ``default``. Spark reads the text; days and
+    times are subtracted exactly and months by the UTC calendar, so the answer does
+    not depend on the session time zone. Text Spark cannot read raises instead of
     silently selecting nothing.
     """
     end = instant_micros(as_of)
     if isinstance(since, dt.timedelta):
         return end - (since.days * 86_400 + since.seconds) * 1_000_000 - since.microseconds
     text = (since or "").strip() or default
-    row = spark.range(1).select(
-        F.unix_micros(F.timestamp_micros(F.lit(end)) - F.lit(text).try_cast("interval")).alias("start")
-    ).first()
-    if row is None or row["start"] is None:
+    iv = F.lit(text).try_cast("interval")
+    parts = ["YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND"]
+    row = spark.range(1).select(*[F.extract(F.lit(p), iv).alias(p) for p in parts]).first()
+    if row is None or row["DAY"] is None:
         raise ValueError(f"cannot read look-back window {text!r} as an interval")
-    return int(row["start"])
+    months = int(row["YEAR"]) * 12 + int(row["MONTH"])
+    seconds = ((int(row["DAY"]) * 24 + int(row["HOUR"])) * 60 + int(row["MINUTE"])) * 60
+    micros = seconds * 1_000_000 + int(round(float(row["SECOND"]) * 1_000_000))
+    start = end - micros
+    if months:
+        moment = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=start)
+        back = _minus_months(moment, months) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        start = (back.days * 86_400 + back.seconds) * 1_000_000 + back.microseconds
+    return start
 
 
 def interval_seconds(spark: SparkSession, value, default: str) -> float:

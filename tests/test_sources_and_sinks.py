@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from radiolog import schemas, sources
@@ -73,3 +74,21 @@ def test_window_queries_prune_a_partitioned_call_table(spark, sf01, tmp_path):
     plan = on_table._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(call_date" in plan and "call_date#" in plan and ">= 2024-12-29" in plan
     assert table.count() == spark.read.parquet(f"{sf01}/call_log.parquet").count()
+
+
+def test_look_back_windows_do_not_depend_on_the_session_zone(spark):
+    from radiolog.plans.params import instant_micros, window_start_micros
+
+    as_of = "2024-11-04 00:00:00"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert window_start_micros(spark, as_of, "2 days") == instant_micros("2024-11-02 00:00:00")
+        assert window_start_micros(spark, as_of, "") == instant_micros("2024-11-02 00:00:00")
+        assert window_start_micros(spark, as_of, "1 week 3 hours") == instant_micros("2024-10-27 21:00:00")
+        assert window_start_micros(spark, "2024-03-31 12:00:00", "1 month") == instant_micros("2024-02-29 12:00:00")
+        assert window_start_micros(spark, as_of, "90 seconds") == instant_micros("2024-11-03 23:58:30")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    with pytest.raises(ValueError):
+        window_start_micros(spark, as_of, "2d")

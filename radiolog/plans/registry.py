@@ -216,14 +216,15 @@ def replay_registry_loads(spark: SparkSession, root: str, target: str | None = N
     return append_registry_loads(spark, registry_entries(spark, root), [sources.table_path(root, "id_history")], target)
 
 
-def operator_radio_groups(spark: SparkSession, root: str, max_rounds: int = 100) -> DataFrame:
+def operator_radio_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group radio IDs linked by a shared non-empty callsign (upper-cased) in any
     version, directly or through other radios: connected components by
     min-label propagation over the radio-callsign graph.
 
     Each round is two grouped minimums and two joins; labels are checkpointed
     every round so the plan stays short, and rounds stop when no label changes.
-    The number of rounds follows the longest chain of links, not the data size.
+    Labels only ever decrease, so this always ends; the number of rounds follows
+    the longest chain of links, not the data size, and is not capped.
     """
     hist = id_history(spark, root)
     edges = (
@@ -234,7 +235,7 @@ def operator_radio_groups(spark: SparkSession, root: str, max_rounds: int = 100)
     checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = hist.select("radio_id").distinct().withColumn("label", F.col("radio_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         per_cs = edges.join(labels, on="radio_id").groupBy("cs").agg(F.min("label").alias("m"))
         per_radio = edges.join(per_cs, on="cs").groupBy("radio_id").agg(F.min("m").alias("m"))
         nxt = labels.join(per_radio, on="radio_id", how="left").select(

@@ -148,3 +148,17 @@ def test_ingest_frames_and_rerun(spark, case, scratch):
     assert table.count() == len(appended)
     log = spark.read.parquet(f"{scratch}/ingest_log")
     assert log.count() == feed.ingest_log_rows(spark, root).count()
+
+
+def test_ingest_retry_after_a_stop_between_calls_and_cursor_log(spark, sf01, scratch):
+    frames_df = feed.frames(spark, sf01)
+    stored = [f"{sf01}/call_log.parquet"]
+    calls_path, log_path, rejects_path = f"{scratch}/calls", f"{scratch}/log", f"{scratch}/rejects"
+    from radiolog.operators import frames as fr
+
+    first = feed.append_calls(spark, fr.decoded_calls(frames_df), calls_path, stored).count()
+    retried = feed.ingest_frames_into(spark, frames_df, calls_path, log_path, rejects_path, stored)
+    assert first > 0 and retried.count() == 0
+    assert spark.read.parquet(calls_path).count() == first
+    assert spark.read.parquet(log_path).count() == feed.ingest_log_rows(spark, sf01).count()
+    assert spark.read.parquet(rejects_path).count() == feed.call_rejects(spark, sf01).count()

@@ -27,8 +27,9 @@ def users_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return views.current_users(hist)
 
 
-def users_by_callsign(spark: SparkSession, root: str, callsign: str) -> DataFrame:
-    """Radios whose current callsign equals the upper-cased argument exactly."""
+def users_by_callsign(spark: SparkSession, root: str, callsign: str | None) -> DataFrame:
+    """Radios whose current callsign equals the upper-cased argument exactly
+    (none for a null argument)."""
     users = views.current_users(id_history(spark, root))
     return users.filter(F.col("callsign") == F.upper(F.lit(callsign))).select(*views.USER_COLUMNS)
 

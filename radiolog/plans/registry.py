@@ -222,10 +222,11 @@ def operator_radio_groups(spark: SparkSession, root: str) -> DataFrame:
     version, directly or through other radios: connected components by
     min-label propagation over the radio-callsign graph.
 
-    Each round is two grouped minimums and two joins; labels are checkpointed
-    every round so the plan stays short, and rounds stop when no label changes.
-    Labels only ever decrease, so this always ends; the number of rounds follows
-    the longest chain of links, not the data size, and is not capped.
+    Each round is two grouped minimums, three joins and a pointer jump; labels
+    are checkpointed every round so the plan stays short, and rounds stop when no
+    label changes. Labels only ever decrease, so this always ends; the number of
+    rounds follows the length of the longest chain of links (shortened by the
+    jumps), not the data size, and is not capped.
     """
     hist = id_history(spark, root)
     edges = (
@@ -239,11 +240,21 @@ def operator_radio_groups(spark: SparkSession, root: str) -> DataFrame:
     while True:
         per_cs = edges.join(labels, on="radio_id").groupBy("cs").agg(F.min("label").alias("m"))
         per_radio = edges.join(per_cs, on="cs").groupBy("radio_id").agg(F.min("m").alias("m"))
-        nxt = labels.join(per_radio, on="radio_id", how="left").select(
-            "radio_id", F.least("label", F.coalesce("m", "label")).alias("label"), (F.col("m") < F.col("label")).alias("_moved")
+        stepped = labels.join(per_radio, on="radio_id", how="left").select(
+            "radio_id",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("m", "label")).alias("label"),
+        )
+        # Pointer jumping: a label is itself a radio of the same group, so taking
+        # the label's own label is also valid and shortens long chains quickly.
+        hop = stepped.select(F.col("radio_id").alias("_via"), F.col("label").alias("_hop"))
+        nxt = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            "radio_id",
+            F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            "_old",
         ).checkpoint(eager=True)
-        moved = nxt.filter("_moved").limit(1).count()
-        labels = nxt.drop("_moved")
+        moved = nxt.filter(F.col("label") < F.col("_old")).limit(1).count()
+        labels = nxt.drop("_old")
         if moved == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

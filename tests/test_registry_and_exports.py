@@ -216,3 +216,19 @@ def test_operator_groups_chain(spark, tmp_path):
     _write(f"{root}/id_history.parquet", rows, HISTORY)
     got = {r.radio_id: (r.group_id, r.group_size) for r in registry.operator_radio_groups(spark, root).collect()}
     assert got == {1: (1, 5), 2: (1, 5), 3: (1, 5), 4: (1, 5), 5: (1, 5), 9: (9, 1), 8: (8, 1)}
+
+
+def test_operator_groups_long_chain(spark, tmp_path):
+    root = str(tmp_path / "root")
+    os.makedirs(root)
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up chain of 40 radios, each sharing a callsign with the next, listed in reverse.
+    links = []
+    for i in range(40):
+        links.append((100 + i, f"C{i}"))
+        links.append((100 + i, f"C{i + 1}"))
+    rows = [{"id": n, "radio_id": r, "callsign": cs, "name": None, "surname": None, "city": None, "state": None,
+             "country": None, "remarks": None, "updated_ts": at, "load_no": 1} for n, (r, cs) in enumerate(reversed(links))]
+    _write(f"{root}/id_history.parquet", rows, HISTORY)
+    got = {r.radio_id: (r.group_id, r.group_size) for r in registry.operator_radio_groups(spark, root).collect()}
+    assert got == {100 + i: (100, 40) for i in range(40)}

@@ -232,3 +232,10 @@ def test_operator_groups_long_chain(spark, tmp_path):
     _write(f"{root}/id_history.parquet", rows, HISTORY)
     got = {r.radio_id: (r.group_id, r.group_size) for r in registry.operator_radio_groups(spark, root).collect()}
     assert got == {100 + i: (100, 40) for i in range(40)}
+
+
+def test_users_by_callsign_matches_current_callsign_only(spark, small_root, tmp_path):
+    root = _history_from(spark, small_root, tmp_path)
+    assert {r.radio_id for r in registry.users_by_callsign(spark, root, "k7aaa").collect()} == {3100001, 3100003}
+    assert registry.users_by_callsign(spark, root, "k7bbb").count() == 0
+    assert registry.users_by_callsign(spark, root, None).count() == 0

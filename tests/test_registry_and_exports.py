@@ -239,3 +239,18 @@ def test_users_by_callsign_matches_current_callsign_only(spark, small_root, tmp_
     assert {r.radio_id for r in registry.users_by_callsign(spark, root, "k7aaa").collect()} == {3100001, 3100003}
     assert registry.users_by_callsign(spark, root, "k7bbb").count() == 0
     assert registry.users_by_callsign(spark, root, None).count() == 0
+
+
+def test_worked_examples_on_the_small_network(spark, small_root, tmp_path):
+    from radiolog.plans import calls
+
+    root = _history_from(spark, small_root, tmp_path)
+    as_of = "2024-01-16 00:00:00"
+    assert [r.radio_id for r in registry.roster(spark, root).collect()] == [3100009, 3100002, 3100001]
+    activity = {r.talkgroup: r.n_calls for r in calls.talkgroup_activity(spark, root, as_of=as_of).collect()}
+    assert activity == {"oregon": 1, "I-84 2": 1, "Oregon": 2}
+    user = registry.user_by_id(spark, root, 3100002).collect()
+    assert len(user) == 1 and user[0].name is None and user[0].callsign == "k7bbb"
+    changed = registry.changed_id_history(spark, root, as_of=as_of).collect()
+    assert [r.radio_id for r in changed] == [3100002, 3100002]
+    assert [r.remarks for r in changed] == [None, "mobile"]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from radiolog.llm.byte_language import UNKNOWN, fit, held_out, predicted_languages
 from radiolog.llm.decontamination import find_benchmark_passages
+from radiolog.llm.key_filter import possible_matches, without
 from radiolog.llm.length_buckets import pack_by_length, token_count
 from radiolog.llm.personal_data import find_personal_data, redact
 from radiolog.llm.scratch import read_corpus_table, stored
@@ -31,16 +32,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = near_duplicate_components(docs, words=5, percent=80)
     ids = found.filter("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
     odd = stored(ids.filter("first < doc_id or n > 1"))
-    again = docs.join(odd.filter("first = doc_id"), "doc_id", "left_semi")
+    again = possible_matches(docs, "doc_id", odd).join(odd.filter("first = doc_id"), "doc_id", "left_semi")
     one = again.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row")).select("row.*")
-    return docs.join(odd, "doc_id", "left_anti").select(*docs.columns).unionByName(one)
+    return without(docs, "doc_id", odd).unionByName(one)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = find_benchmark_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     leaks = stored(found.filter("n_hit > 0").select("text_hash").distinct())
-    return docs.join(leaks, F.xxhash64("text") == F.col("text_hash"), "left_anti")
+    return without(docs.withColumn("text_hash", F.xxhash64("text")), "text_hash", leaks).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolog.llm.key_filter import possible_matches
 from radiolog.llm.scratch import read_corpus_table, stored
 
 #: Words in a window, and how many of its rarest words the index is asked for.
@@ -84,7 +85,8 @@ def _verified(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Candidate ``places`` compared with the documents' own words: per document the
     occurring phrases and the number of words they cover."""
     places = places.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "phrase", "length")).alias("places"))
-    texts = _keyed(documents).join(stored(places), _KEY).select(*_KEY, "places", F.array(words_of(F.col("text"))).alias("words"))
+    places = stored(places)
+    texts = possible_matches(_keyed(documents), "text_hash", places).join(places, _KEY).select(*_KEY, "places", F.array(words_of(F.col("text"))).alias("words"))
     same = F.transform(
         "words",
         lambda words: F.filter("places", lambda p: F.array_join(F.slice(words, p.start + 1, p.length), " ") == p.phrase),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from radiolog.llm import words as W
 from radiolog.llm.components import connected_components
+from radiolog.llm.key_filter import possible_matches
 from radiolog.llm.scratch import read_corpus_table, stored
 
 #: Hash buckets in which n-grams are counted: 4 MB of counts, whatever the corpus size.
@@ -119,7 +120,7 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequencies) -> Da
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The whole n-gram sets of the documents in ``wanted``."""
+    """The whole n-gram sets of the documents in ``wanted`` and of a few others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +132,7 @@ def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 )
                 row += len(sets)
 
-    return documents.join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, grams array<long>")
+    return possible_matches(documents, "doc_id", wanted).mapInArrow(run, "doc_id long, grams array<long>")
 
 
 def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

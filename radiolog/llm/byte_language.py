@@ -56,7 +56,7 @@ def _gates(x: np.ndarray, h: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, ...
 
 def _states(windows: np.ndarray, inputs: np.ndarray, u: np.ndarray, steps: range, trace: list | None = None) -> np.ndarray:
     """States at every position of ``windows`` (position x window), read in the order of
-    ``steps``. Byte 0 stands for padding and leaves the state as it is."""
+    ``steps``."""
     h = np.zeros((windows.shape[1], u.shape[0]), dtype=np.float32)
     out = np.empty((windows.shape[0], *h.shape), dtype=np.float32)
     for t in steps:
@@ -82,7 +82,7 @@ def train(texts: list[bytes], labels: list[str], steps: int = 400, batch: int =
     for text, label in zip(texts, labels):
         last = max(0, len(text) - WINDOW)
         for start in np.unique(np.linspace(0, last, WINDOWS_PER_DOCUMENT).astype(int)):
-            rows.append(np.frombuffer(text[start : start + WINDOW].ljust(WINDOW, b" "), dtype=np.uint8))
+            rows.append(np.frombuffer(text[start : start + WINDOW].ljust(WINDOW, b"\0"), dtype=np.uint8))
             targets.append(languages.index(label))
     k = len(languages)
     model = ByteLanguageModel(
@@ -92,6 +92,8 @@ def train(texts: list[bytes], labels: list[str], steps: int = 400, batch: int =
         np.zeros((2 * STATE, k), dtype=np.float32),
         np.zeros(k, dtype=np.float32),
     )
+    for inputs in model.inputs:
+        inputs[0, :STATE] = 20.0  # byte 0 is padding: the keep gate stays open and the state as it is
     if k < 2:
         return model
     windows, targets = np.stack(rows), np.array(targets)
@@ -148,12 +150,12 @@ def document_scores(model: ByteLanguageModel, data: np.ndarray, offsets: np.ndar
     first = np.concatenate([[0], np.cumsum(counts)])
     row = np.repeat(np.arange(len(counts)), counts)
     start = offsets[row] + (np.arange(len(row)) - first[row]) * WINDOW
-    padded = np.concatenate([data, np.full(WINDOW, 32, dtype=np.uint8)])
+    padded = np.concatenate([data, np.zeros(WINDOW, dtype=np.uint8)])
     totals = np.zeros((len(counts), len(model.languages)))
     for a in range(0, len(row), at_once):
         begin, own = start[a : a + at_once], row[a : a + at_once]
         inside = begin[:, None] + np.arange(WINDOW) < offsets[own + 1][:, None]
-        windows = np.where(inside, padded[begin[:, None] + np.arange(WINDOW)], 32).astype(np.uint8)
+        windows = np.where(inside, padded[begin[:, None] + np.arange(WINDOW)], 0).astype(np.uint8)
         scores = np.einsum("wpl,wp->wl", position_scores(model, windows), inside.astype(np.float32))
         np.add.at(totals, own, scores)
     return totals / np.maximum(np.diff(offsets), 1)[:, None]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.llm.key_filter import possible_matches
-from radiolog.llm.scratch import read_corpus_table, stored
+from radiolog.llm.scratch import leaves_only_its_result, read_corpus_table, stored
 
 #: Words in a window, and how many of its rarest words the index is asked for.
 WINDOW = 10
@@ -98,6 +98,7 @@ def _verified(documents: DataFrame, places: DataFrame) -> DataFrame:
     ).distinct()
 
 
+@leaves_only_its_result
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which benchmark items have a window of ten words in which documents.
 

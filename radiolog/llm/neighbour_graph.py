@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.llm.components import connected_components
-from radiolog.llm.scratch import read_corpus_table, stored
+from radiolog.llm.scratch import leaves_only_its_result, read_corpus_table, stored
 
 NEIGHBOURS = 8
 #: Sets of hyperplanes that the lists start from; each audit that fails adds as many.
@@ -155,6 +155,7 @@ def _links_within(vectors: DataFrame, components: DataFrame, threshold: float) -
     return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
+@leaves_only_its_result
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Links between ``embeddings`` (``vec_id``, ``embedding``) with a cosine of at least
     ``threshold``.

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,20 +26,55 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/llm-{uuid.uuid4().hex}"
 
 
+#: Folders of the intermediate tables that the running operator has written.
+_own_folders: ContextVar[list[str] | None] = ContextVar("own_folders", default=None)
+
+
+def _folder(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to shared storage and read back.
 
     This cuts the lineage: a lost executor costs only its running tasks. The
-    folder is new for each call and goes when the application ends.
+    folder is new for each call and goes when the application ends, or with the operator
+    that made it (see ``leaves_only_its_result``).
     """
     spark = df.sparkSession
     path = shared_folder(spark)
+    if _own_folders.get() is not None:
+        _own_folders.get().append(path)
     df.write.parquet(path)
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+    fs, folder = _folder(spark, path)
+    fs.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the (narrow) result of an operator and remove the intermediate tables that it
+    stored on the way, so that a pipeline does not pile them up."""
+
+    @wraps(operator)
+    def run(*args, **named) -> DataFrame:
+        folders: list[str] = []
+        before = _own_folders.set(folders)
+        try:
+            result = operator(*args, **named)
+            _own_folders.reset(before)
+            before = None
+            return stored(result)
+        finally:
+            if before is not None:
+                _own_folders.reset(before)
+            for path in folders:
+                fs, folder = _folder(SparkSession.active(), path)
+                fs.delete(folder, True)
+
+    return run
+
+
 def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a data root, with the columns it has."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

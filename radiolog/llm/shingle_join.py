@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from radiolog.llm import words as W
 from radiolog.llm.components import connected_components
 from radiolog.llm.key_filter import possible_matches
-from radiolog.llm.scratch import read_corpus_table, stored
+from radiolog.llm.scratch import leaves_only_its_result, read_corpus_table, stored
 
 #: Hash buckets in which n-grams are counted: 4 MB of counts, whatever the corpus size.
 BUCKETS = 1 << 20
@@ -157,6 +157,7 @@ def _may_link(percent: int, n: str, at: str, other_n: str, other_at: str):
     )
 
 
+@leaves_only_its_result
 def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near duplicates among ``documents`` (``doc_id``, ``text``).
 
@@ -183,11 +184,12 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     classes = stored(classes)
     groups = classes.groupBy("n_shingles", "prefix_hash").agg(F.min("class_id").alias("group_id"))
     members = stored(classes.join(groups, ["n_shingles", "prefix_hash"]).select("class_id", "group_id"))
-    prefixes = docs.join(groups.select(F.col("group_id").alias("doc_id"), "n_shingles"), ["doc_id", "n_shingles"])
+    prefixes = stored(docs.join(groups.select(F.col("group_id").alias("doc_id"), "n_shingles"), ["doc_id", "n_shingles"]).select("doc_id", "n_shingles", "prefix"))
     postings = prefixes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "gram"))
 
     hubs = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("at", "doc_id", "n_shingles")).alias("hub"))
-    shared = stored(postings.join(hubs.filter("n > 1").drop("n"), "gram"))
+    hubs = stored(hubs.filter("n > 1").drop("n"))
+    shared = stored(possible_matches(postings, "gram", hubs).join(hubs, "gram"))
     stars = shared.select("*", F.col("hub.at").alias("hub_at"), F.col("hub.n_shingles").alias("hub_n")).filter(
         (F.col("doc_id") != F.col("hub.doc_id")) & _may_link(percent, "n_shingles", "at", "hub_n", "hub_at")
     )

@@ -81,6 +81,32 @@ def _lookups(index: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _places(index: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Where the rarest word of a window stands in a document, and whether its next
+    rarest words stand near there (``near``) or just as in the window (``exact``)."""
+    small = lookups.count() <= BROADCAST_TERMS
+    lookups = F.broadcast(lookups) if small else lookups
+    lead = index.join(lookups.filter("rank = 0"), "term").select(
+        *_KEY, F.xxhash64("phrase").alias("window"), "wanted", (F.col("at") - F.col("offset")).alias("start")
+    )
+    lead = stored(lead)
+    others = lookups.filter("rank > 0").select(F.xxhash64("phrase").alias("window"), "rank", "offset", "term")
+    due = F.col("start") + F.col("offset")
+    cells = F.array_distinct(F.array(F.floor((due - NEAR) / 64), F.floor((due + NEAR) / 64)))
+    due = lead.join(others, "window").select(*_KEY, "window", "start", "rank", "term", due.alias("due"), F.explode(cells).alias("cell"))
+    listed = index.join(lookups.filter("rank > 0").select("term").distinct(), "term", "left_semi")
+    listed = possible_matches(listed, "text_hash", lead).withColumn("cell", F.floor(F.col("at") / 64))
+    met = due.join(listed, [*_KEY, "term", "cell"]).filter(F.abs(F.col("at") - F.col("due")) <= NEAR)
+    met = met.groupBy(*_KEY, "window", "start").agg(
+        F.countDistinct("rank").alias("n_near"), F.countDistinct(F.when(F.col("at") == F.col("due"), F.col("rank"))).alias("n_exact")
+    )
+    found = lead.join(met, [*_KEY, "window", "start"], "left").filter("wanted = 1 or n_near = wanted - 1")
+    phrases = lookups.select("phrase", F.xxhash64("phrase").alias("window")).distinct()
+    return found.join(phrases, "window").select(
+        *_KEY, "phrase", "start", F.lit(True).alias("near"), F.expr("wanted = 1 or n_exact = wanted - 1").alias("exact")
+    )
+
+
 def _verified(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Candidate ``places`` compared with the documents' own words: per document the
     occurring phrases and the number of words they cover."""
@@ -115,28 +141,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     windows = stored(benchmark_windows(benchmark))
     index = build_index(documents, windows.select(F.explode("words").alias("term")))
     lookups = stored(_lookups(index, windows))
-    hits = index.join(F.broadcast(lookups) if lookups.count() <= BROADCAST_TERMS else lookups, "term").select(
-        *_KEY, "phrase", "wanted", "rank", (F.col("at") - F.col("offset")).alias("start")
-    )
-    # Two grids of cells, so that words up to half a cell apart always share one.
-    cells = F.explode(F.array(F.floor(F.col("start") / (2 * NEAR)) * 2, F.floor((F.col("start") + NEAR) / (2 * NEAR)) * 2 + 1))
-    near = (
-        hits.select(*_KEY, "phrase", "wanted", "rank", "start", cells.alias("cell"))
-        .groupBy(*_KEY, "phrase", "wanted", "cell")
-        .agg(F.collect_set("rank").alias("ranks"), F.collect_set(F.struct("start", "rank")).alias("places"))
-        .filter("size(ranks) = wanted")
-    )
-    near = stored(near)
+    places = stored(_places(index, lookups))
     items = windows.filter("item_id is not null").select("phrase", "item_id")
-    close = near.select(*_KEY, "phrase").distinct().join(items, "phrase").groupBy(*_KEY).agg(F.countDistinct("item_id").alias("n_near_items"))
-
-    exact = (
-        near.select(*_KEY, "phrase", "wanted", F.explode("places").alias("place"))
-        .distinct()
-        .groupBy(*_KEY, "phrase", "wanted", "place.start")
-        .agg(F.count("*").alias("met"))
-        .filter("met = wanted and start >= 0")
-    )
+    close = places.filter("near").select(*_KEY, "phrase").distinct().join(items, "phrase").groupBy(*_KEY).agg(F.countDistinct("item_id").alias("n_near_items"))
+    exact = places.filter("exact and start >= 0").select(*_KEY, "phrase", "start").distinct()
     lengths = F.size(F.split("phrase", " "))
     verified = stored(_verified(documents, exact.select(*_KEY, "start", "phrase", lengths.alias("length"))))
     named = (

@@ -25,8 +25,10 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{32,}+",
+    "secret": r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{32,}+",
 }
+#: Characters without which a text has no span of the kind; such texts are not searched.
+NEEDED = {"email": "@", "phone": "+"}
 #: Kinds that are found by their exact shape alone; the classifier only adds to them.
 EXACT = ("email", "ip", "card", "phone")
 #: Known beginnings or ends of real values, by kind.
@@ -122,7 +124,14 @@ def candidates(text: Column) -> Column:
 
         return of
 
-    return F.concat(*[F.transform(spans_of(text, p), judge(kind, i)) for i, (kind, p) in enumerate(PATTERNS.items())])
+    def spans(kind: str) -> Column:
+        if kind in NEEDED:
+            return F.when(F.contains(text, F.lit(NEEDED[kind])), spans_of(text, PATTERNS[kind])).otherwise(F.array().cast(_SPAN))
+        if kind == "secret":
+            return F.filter(spans_of(text, PATTERNS[kind]), lambda x: x.value.rlike("[0-9]") & x.value.rlike("[A-Za-z]"))
+        return spans_of(text, PATTERNS[kind])
+
+    return F.concat(*[F.transform(spans(kind), judge(kind, i)) for i, kind in enumerate(PATTERNS)])
 
 
 def estimate_reliability(counts: list[tuple[int, tuple[int, ...], float]], rounds: int = 50) -> list[float]:

@@ -316,8 +316,8 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     """Rewrite the stored calls as the call table: no insertion id, the derived
     talkgroup, partitioned by UTC ``call_date``.
 
-    Each run writes a new ``version=<UTC stamp>`` folder under ``target`` and
-    returns it; readers take the newest version (:func:`read_call_table`), so a
+    Each run publishes a new ``version=<UTC stamp>`` folder under ``target``, once it is
+    written whole, and returns it; readers take the newest version (:func:`read_call_table`), so a
     rerun replaces the table for readers without deleting anything, and rows are
     never doubled. Rows are rebalanced on ``call_date``: adaptive execution splits
     a day that is too large for one writer into pieces of the advisory size and
@@ -326,9 +326,12 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     """
     import uuid
 
+    from radiolog.sinks import publish_folder
+
     target = target or f"{sources.work_root(spark)}/calls"
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     folder = f"{target.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     calls = call_log(spark, root).select(
         *[c for c in schemas.CALL_COLUMNS if c not in ("talkgroup", "call_date")],
         talkgroup("dest_group").alias("talkgroup"),
@@ -337,10 +340,10 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     (
         calls.hint("rebalance", "call_date")
         .sortWithinPartitions("call_date", "radio_id", "time")
-        .write.mode("errorifexists")
-        .partitionBy("call_date")
-        .parquet(folder)
+        .write.partitionBy("call_date")
+        .parquet(staging)
     )
+    publish_folder(spark, staging, folder)
     return read_call_table(spark, target)
 
 

@@ -99,35 +99,22 @@ def duplicate_reports(spark: SparkSession, root: str) -> DataFrame:
     calls = fr.decoded_calls(frames(spark, root))
     agg = calls.groupBy(*schemas.CALL_KEY).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
-        F.count_distinct("cbridge").alias("n_bridges"),
+        F.size(F.collect_set("cbridge")).cast("long").alias("n_bridges"),
         F.min("fetched_at").alias("first_fetched_at"),
-        F.count_distinct("duration").alias("n_durations"),
+        F.size(F.collect_set("duration")).cast("long").alias("n_durations"),
     )
     return agg.filter(F.col("n_deliveries") > 1)
 
 
-def _utc_dates(df: DataFrame, col: str, limit: int = 5000):
-    """Distinct UTC dates of ``col``, for pruning reads of stored rows; None (read
-    everything) when there are more than ``limit``. At most ``limit + 1`` small
-    values reach the driver."""
-    dates = [r[0] for r in df.select(utc_date(col).alias("d")).distinct().limit(limit + 1).collect()]
-    return None if len(dates) > limit else dates
-
-
-def _call_dates(calls: DataFrame, limit: int = 5000):
-    """Distinct UTC dates of a set of calls (see :func:`_utc_dates`)."""
-    return _utc_dates(calls, "time", limit)
-
-
 def redelivered_stored_calls(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries of calls already stored: how often, and whether the delivered
     durations agree with the stored one.
 
     The per-key summary of the deliveries is pinned with a reliable checkpoint: it
-    is used twice (for the dates to read and for the join), and the join's
+    is used twice (for the time span to read and for the join), and the join's
     inferred filters on ``time`` then apply to a stored column instead of
-    re-running the time conversion. The stored side is read only for the days the
-    deliveries fall on.
+    re-running the time conversion. The stored side is read only for the time
+    that the deliveries span.
     """
     checkpoint_dir(spark)
     delivered = fr.decoded_calls(frames(spark, root)).groupBy(*schemas.CALL_KEY).agg(
@@ -136,9 +123,7 @@ def redelivered_stored_calls(spark: SparkSession, root: str) -> DataFrame:
         F.max("duration").alias("_dmax"),
     ).checkpoint(eager=True)
     stored = call_log(spark, root)
-    dates = _call_dates(delivered)
-    if dates is not None:
-        stored = stored.filter(sources.tables.on_utc_dates("time", dates))
+    stored = stored.filter(sources.tables.in_span("time", sources.tables.time_span(delivered, "time")))
     stored = stored.select(*schemas.CALL_KEY, F.col("duration").alias("stored_duration"), F.col("cbridge").alias("stored_cbridge"))
     both = delivered.join(stored, on=schemas.CALL_KEY, how="inner")
     same = (F.col("_dmin") == F.col("stored_duration")) & (F.col("_dmax") == F.col("stored_duration"))
@@ -265,8 +250,7 @@ def new_calls(spark: SparkSession, decoded: DataFrame, stored_paths: list[str])
     """
     checkpoint_dir(spark)
     firsts = first_copies(decoded).checkpoint(eager=True)
-    dates = _call_dates(firsts)
-    stored = sources.call_keys(spark, stored_paths, dates)
+    stored = sources.call_keys(spark, stored_paths, firsts)
     fresh = firsts.join(stored, on=schemas.CALL_KEY, how="left_anti").select(*schemas.CALL_COLUMNS)
     return fresh.checkpoint(eager=True)
 
@@ -276,16 +260,14 @@ def _anti_append(
 ) -> DataFrame:
     """Rows not already stored at ``path``, compared null-safely on ``keys``.
 
-    With ``time_col`` (a key column), only stored rows on the UTC dates present in
-    ``rows`` are read, so the comparison does not grow with the table's history.
+    With ``time_col`` (a key column), only stored rows in the time that ``rows``
+    span are read, so the comparison does not grow with the table's history.
     """
     if not exists(spark, path):
         return rows
     stored = spark.read.schema(schema).parquet(path)
     if time_col is not None:
-        dates = _utc_dates(rows, time_col)
-        if dates is not None:
-            stored = stored.filter(sources.tables.on_utc_dates(time_col, dates))
+        stored = stored.filter(sources.tables.in_span(time_col, sources.tables.time_span(rows, time_col)))
     stored = stored.select(*keys).distinct()
     cond = None
     for k in keys:

@@ -176,27 +176,20 @@ def append_registry_loads(
     is stored whole or not at all, and a rerun skips loads already published.
     Returns the rows added by this call.
     """
-    stored = None
-    for path in list(history_paths) + [target]:
-        part = sources.read_id_history(spark, path)
-        stored = part if stored is None else stored.unionByName(part)
-    done = [r["load_no"] for r in stored.select("load_no").distinct().collect()] if exists(spark, target) else []
-    pending = entries.filter(~F.col("load_no").isin(done)) if done else entries
-    added = reg.added_versions(_valid_rows(pending), stored)
+    stored = sources.read_id_history(spark, target)
+    done = stored.select("load_no").distinct()
+    for path in history_paths:
+        stored = stored.unionByName(sources.read_id_history(spark, path))
+    pending = entries.join(done, "load_no", "left_anti").select(*entries.columns)
     checkpoint_dir(spark)
-    added = added.checkpoint(eager=True)
+    added = reg.added_versions(_valid_rows(pending), stored).checkpoint(eager=True)
     loads = sorted(r["load_no"] for r in added.select("load_no").distinct().collect())
-    run = uuid.uuid4().hex
+    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    if loads:
+        added.hint("rebalance", "load_no").write.partitionBy("load_no").parquet(staging)
     for n in loads:
-        staging = f"{target.rstrip('/')}/_staging-{run}-load_no={n}"
-        (
-            added.filter(F.col("load_no") == n)
-            .drop("load_no")
-            .repartition("radio_id")
-            .write.mode("errorifexists")
-            .parquet(staging)
-        )
-        publish_folder(spark, staging, f"{target.rstrip('/')}/load_no={n}")
+        if not publish_folder(spark, f"{staging}/load_no={n}", f"{target.rstrip('/')}/load_no={n}"):
+            raise FileExistsError(f"load {n} was published to {target} by another writer")
     return added
 
 
@@ -282,11 +275,11 @@ SELECT radio_id, callsign, name, city, state, country FROM current_users WHERE r
 """
 
 CHANGED_ID_HISTORY_SQL = """
-SELECT * FROM id_history
-WHERE radio_id IN (
-  SELECT radio_id FROM id_history
-  WHERE radio_id IN (SELECT radio_id FROM id_history GROUP BY radio_id HAVING count(*) > 1)
-    AND updated_ts >= TIMESTAMPTZ '{start}+00')
+WITH per_radio AS (
+  SELECT *, count(*) OVER w AS versions, max(updated_ts) OVER w AS newest
+  FROM id_history WINDOW w AS (PARTITION BY radio_id))
+SELECT * EXCLUDE (versions, newest) FROM per_radio
+WHERE versions > 1 AND newest >= TIMESTAMPTZ '{start}+00'
 ORDER BY radio_id, id
 """
 

@@ -9,13 +9,13 @@ from radiolog import sources
 
 
 def call_log(spark: SparkSession, root: str) -> DataFrame:
-    """Stored calls; spread over enough tasks for the per-call expressions."""
-    return sources.spread(sources.read_call_log(spark, sources.table_path(root, "call_log")), "id")
+    """Stored calls."""
+    return sources.read_call_log(spark, sources.table_path(root, "call_log"))
 
 
 def frames(spark: SparkSession, root: str) -> DataFrame:
-    """Captured responses; spread over enough tasks for decoding."""
-    return sources.spread(sources.read_frames(spark, sources.table_path(root, "frames")), "cbridge", "fetched_at")
+    """Captured responses."""
+    return sources.read_frames(spark, sources.table_path(root, "frames"))
 
 
 def cursor_log(spark: SparkSession, root: str) -> DataFrame:

@@ -98,15 +98,16 @@ def write_json_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 
 def write_once(df: DataFrame, folder: str) -> bool:
-    """Write ``df`` as Parquet into ``folder`` unless a completed write is already
-    there (its ``_SUCCESS`` marker exists). Used for outputs keyed by a
-    micro-batch, so a replayed batch adds nothing and nothing is replaced.
-    Returns whether it wrote."""
+    """Write ``df`` as Parquet to ``folder`` unless that exists. The rows are staged beside
+    it and renamed into place, so the folder is there whole or not at all and a replayed
+    micro-batch adds nothing. Returns whether it wrote."""
     spark = df.sparkSession
-    if exists(spark, f"{folder.rstrip('/')}/_SUCCESS"):
+    if exists(spark, folder):
         return False
-    df.write.mode("append").parquet(folder)
-    return True
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}-{name}"
+    df.write.parquet(staging)
+    return publish_folder(spark, staging, folder)
 
 
 def newest_version(spark: SparkSession, path: str) -> str | None:

@@ -10,7 +10,6 @@ from radiolog.sources.tables import (
     read_registry_entries,
     read_registry_json,
     read_table,
-    spread,
     table_path,
     work_root,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "read_registry_entries",
     "read_registry_json",
     "read_table",
-    "spread",
     "table_path",
     "work_root",
 ]

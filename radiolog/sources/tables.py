@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from radiolog import schemas
 
@@ -74,8 +75,6 @@ def read_registry_json(spark: SparkSession, path: str, load_no: int, loaded_at)
     Every attribute is read as text (a JSON number ``0`` and the text ``"0"`` read
     alike), and ``pos`` is the entry's position in its document's list.
     """
-    from pyspark.sql import types as T
-
     user = T.StructType(
         [T.StructField("radio_id", T.StringType())]
         + [T.StructField(c, T.StringType()) for c in schemas.USER_ATTRIBUTES]
@@ -94,65 +93,40 @@ def read_registry_json(spark: SparkSession, path: str, load_no: int, loaded_at)
     )
 
 
-def _utc_midnight_seconds(d) -> int:
-    import datetime as dt
-
-    return int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp())
+def time_span(df: DataFrame, col: str):
+    """The smallest and largest instant of ``col`` in microseconds (null without rows)."""
+    return tuple(df.agg(F.min(F.unix_micros(col)), F.max(F.unix_micros(col))).first())
 
 
-def on_utc_dates(col: str, dates: list):
-    """``col`` falls on one of the UTC ``dates``: an OR of half-open time ranges,
-    which Parquet uses to skip row groups."""
-    cond = F.lit(False)
-    for d in dates:
-        start = _utc_midnight_seconds(d)
-        cond = cond | (
-            (F.col(col) >= F.timestamp_seconds(F.lit(start))) & (F.col(col) < F.timestamp_seconds(F.lit(start + 86400)))
-        )
-    return cond
+def in_span(col: str, span: tuple):
+    """``col`` lies in a span from :func:`time_span`: two comparisons, which Parquet uses
+    to skip row groups, however many days there are in between."""
+    return F.col(col).between(*[F.timestamp_micros(F.lit(x).cast("long")) for x in span])
 
 
-def call_keys(spark: SparkSession, paths: list[str], dates: list | None = None) -> DataFrame:
+def call_keys(spark: SparkSession, paths: list[str], calls: DataFrame | None = None) -> DataFrame:
     """Keys ``(time, source_peer, source_radio, dest_group)`` of the calls stored at ``paths``.
 
-    Reads only the four key columns. Given ``dates`` (UTC call dates), only those
-    days are read: partition pruning for the call table and row-group skipping on
-    ``time`` for flat files.
+    Reads only the four key columns, and given ``calls``, only the stretch of time that
+    these cover; of the call table partitioned by ``call_date``, only their days. A table
+    to which no call has been added yet has no keys.
     """
-    parts = []
+    key = [schemas.CALLS[c] for c in schemas.CALL_KEY]
+    out = spark.createDataFrame([], T.StructType(key))
+    span = time_span(calls, "time") if calls is not None else None
     for path in paths:
         if not _exists(spark, path):
             continue
-        df = spark.read.parquet(path)
-        if dates is not None:
-            if "call_date" in df.columns:
-                df = df.filter(F.col("call_date").isin(dates))
-            else:
-                df = df.filter(on_utc_dates("time", dates))
-        parts.append(df.select(*[F.col(c) for c in schemas.CALL_KEY]))
-    if not parts:
-        return spark.createDataFrame([], schemas.CALLS).select(*schemas.CALL_KEY)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        df = spark.read.schema(T.StructType([*key, schemas.CALLS["call_date"]])).parquet(path)
+        if span is not None:
+            days = calls.select("call_date").distinct()
+            df = df.filter(in_span("time", span))
+            dated = df.join(days, "call_date", "left_semi")
+            df = dated.unionByName(df.filter("call_date is null"))
+        out = out.unionByName(df.select(*schemas.CALL_KEY))
     return out
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy per-row work enough tasks.
-
-    When a scan yields fewer partitions than the cluster runs tasks at once (one
-    large file or row group), the rows are hash-partitioned on ``keys`` into that
-    many partitions; hash partitioning is deterministic, so a retried task sees the
-    same rows. Scans of large tables already have many partitions and are left
-    alone, so this never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def work_root(spark: SparkSession) -> str:
     """A fresh folder for a job's own outputs in the cluster's shared storage.
 

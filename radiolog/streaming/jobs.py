@@ -57,7 +57,7 @@ def ingest_micro_batch(
 
     The split frames feed all three writes and are kept in executor memory
     (spilling to disk) for the micro-batch."""
-    split = fr.split_frames(sources.spread(batch, "cbridge", "fetched_at")).persist(StorageLevel.MEMORY_AND_DISK)
+    split = fr.split_frames(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = fr.frame_rejects(split).unionByName(
             fr.finished_calls(split)
@@ -151,6 +151,7 @@ def _running(agg: DataFrame, path: str, checkpoint: str, trigger):
     def each(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, f"{path}/batch_id={batch_id}")
 
+    write_once(agg.sparkSession.createDataFrame([], agg.schema), f"{path}/batch_id=-1")  # readable before any input
     writer = agg.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 

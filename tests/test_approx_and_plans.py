@@ -91,8 +91,7 @@ def test_window_filter_reaches_scan(spark, sf01):
     plan = _plan(calls.talkgroup_activity(spark, sf01, as_of="2024-12-31 00:00:00"))
     assert "PushedFilters: [IsNotNull(time), GreaterThan(time," in plan
     schema = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
-    # Only the needed columns, plus the spreading key when the scan is a single split.
-    assert {c.split(":")[0] for c in schema.split(",")} <= {"time", "dest_group", "id"}
+    assert {c.split(":")[0] for c in schema.split(",")} == {"time", "dest_group"}
 
 
 def test_radio_filter_reaches_both_scans(spark, sf01):

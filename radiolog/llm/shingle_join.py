@@ -4,7 +4,8 @@ A grouped prefix join: if two sets are similar enough, the first few of their
 members, in an order that puts rare n-grams first, must meet. Documents with equal
 sets fall into one class, classes with equal prefixes and sizes into one group, and
 only groups that share a prefix n-gram are looked at. Sizes and positions in the
-prefix rule out most of those pairs; the rest are verified on the whole sets.
+prefix rule out most of those pairs, and small profiles of the sets most others; the
+rest are verified on the whole sets.
 
 Very large groups of copies never lead to all their pairs. Each shared n-gram first
 compares its groups with one of them only; what that leaves in different components
@@ -28,6 +29,8 @@ from radiolog.llm.scratch import leaves_only_its_result, read_corpus_table, stor
 #: Hash buckets in which n-grams are counted: 4 MB of counts, whatever the corpus size.
 BUCKETS = 1 << 20
 SLICES = 64
+#: Parts of the hash range for which each document's n-grams are counted in its profile.
+PROFILE_BITS = 6
 
 
 def _ngram_blocks(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -85,12 +88,13 @@ def ngram_frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, words: int, percent: int, frequencies) -> DataFrame:
-    """Set size, two fingerprints of the whole set, and its prefix, rare n-grams first."""
+    """Set size, two fingerprints of the whole set, its prefix, rare n-grams first, and its
+    profile: how many members fall into each part of the hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = frequencies.value.astype(np.uint64) << np.uint64(58)
         for batch in batches:
-            sizes, one, two, prefixes = [], [], [], []
+            sizes, one, two, prefixes, profiles = [], [], [], [], []
             for grams, start, end in _ngram_blocks(batch.column(1), words):
                 for a, b in zip(start, end):
                     own = _distinct(grams[a:b])
@@ -103,6 +107,8 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequencies) -> Da
                     one.append(own.sum(dtype=np.uint64))
                     two.append(W.mix(own).sum(dtype=np.uint64))
                     prefixes.append(np.sort(order).view(np.int64))
+                    parts = (own >> np.uint64(64 - PROFILE_BITS)).astype(np.int64)
+                    profiles.append(np.minimum(np.bincount(parts, minlength=1 << PROFILE_BITS), 32767).astype(np.int16))
             lengths = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -112,11 +118,13 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequencies) -> Da
                     pa.array(np.array(one, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(two, dtype=np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat)),
+                    pa.array(profiles, pa.list_(pa.int16())),
                 ],
-                ["doc_id", "n_shingles", "sum_1", "sum_2", "prefix"],
+                ["doc_id", "n_shingles", "sum_1", "sum_2", "prefix", "profile"],
             )
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, sum_1 long, sum_2 long, prefix array<long>")
+    schema = "doc_id long, n_shingles long, sum_1 long, sum_2 long, prefix array<long>, profile array<short>"
+    return documents.mapInArrow(run, schema)
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -135,10 +143,24 @@ def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return possible_matches(documents, "doc_id", wanted).mapInArrow(run, "doc_id long, grams array<long>")
 
 
-def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _alike(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose profiles rule a link out. Where one profile exceeds the
+    other, at least that many n-grams are missing from the other set, so no link is lost."""
+    profiles = possible_matches(docs.select("doc_id", "n_shingles", "profile"), "doc_id", _ends(pairs))
+    both = pairs.join(profiles.toDF("a", "n_a", "profile_a"), "a").join(profiles.toDF("b", "n_b", "profile_b"), "b")
+    surplus = F.zip_with("profile_a", "profile_b", lambda x, y: F.greatest(x.cast("long") - y, F.lit(0)))
+    common = F.col("n_a") - F.aggregate(surplus, F.lit(0).cast("long"), lambda total, x: total + x)
+    return both.filter(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b").distinct()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
+def _linked(documents: DataFrame, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = stored(pairs)
-    sets = stored(_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words))
+    pairs = stored(_alike(docs, stored(pairs), percent))
+    sets = stored(_sets(documents, _ends(pairs), words))
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     either = F.size("grams_a") + F.size("grams_b") - common
@@ -196,7 +218,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     pairs = stars.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).union(
         members.filter("class_id <> group_id").select("group_id", "class_id")
     )
-    links = _linked(documents, pairs.distinct(), words, percent)
+    links = _linked(documents, docs, pairs.distinct(), words, percent)
     found = connected_components(links)
 
     # What the stars left apart: members of all groups that share an n-gram, by component.
@@ -222,7 +244,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         & _may_link(percent, "n_shingles", "at", "n_shingles_b", "at_b")
     )
     rest = rest.select(F.least("class_id", "class_id_b").alias("a"), F.greatest("class_id", "class_id_b").alias("b")).distinct()
-    more = _linked(documents, rest.join(pairs.distinct(), ["a", "b"], "left_anti"), words, percent)
+    more = _linked(documents, docs, rest.join(pairs.distinct(), ["a", "b"], "left_anti"), words, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

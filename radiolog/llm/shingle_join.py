@@ -222,16 +222,15 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     found = connected_components(links)
 
     # What the stars left apart: members of all groups that share an n-gram, by component.
+    placed = members.join(found, F.col("class_id") == F.col("node"), "left").select(
+        "group_id", "class_id", F.coalesce("component", "class_id").alias("own")
+    )
+    several = members.filter("class_id <> group_id").select(F.col("group_id").alias("doc_id")).distinct()
     spread = (
         shared.select("gram", "at", "n_shingles", F.col("doc_id").alias("group_id"))
-        .union(
-            prefixes.join(members.filter("class_id <> group_id").select(F.col("group_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .select(F.col("prefix")[0], F.lit(0), "n_shingles", "doc_id")
-        )
-        .distinct()
-        .join(members, "group_id")
-        .join(found, F.col("class_id") == F.col("node"), "left")
-        .select("gram", "at", "n_shingles", "class_id", F.coalesce("component", "class_id").alias("own"))
+        .union(prefixes.join(several, "doc_id", "left_semi").select(F.col("prefix")[0], F.lit(0), "n_shingles", "doc_id"))
+        .join(placed, "group_id")
+        .drop("group_id")
     )
     spread = stored(spread)
     apart = spread.groupBy("gram").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min(F.struct("at", "own")).alias("main"))

@@ -109,11 +109,26 @@ def int32(text):
     return v if -2147483648 <= v <= 2147483647 else None
 
 
-def talkgroup(dest: str) -> str:
-    from radiolog.functions.talkgroup import TALKGROUP_ALIASES
+# Texts replaced in destinations and the names that listeners know, in order.
+ALIASES = [
+    ("Audio Test 2", "Audio Test"),
+    ("BC 1", "BC"),
+    ("Bridge 2", "Bridge"),
+    ("California 1", "California"),
+    ("Cascades 1", "Cascades"),
+    ("I.84", "I-84 2"),
+    ("Idaho 1", "Idaho"),
+    ("Inland 1", "Inland"),
+    ("Oregon 1", "Oregon"),
+    ("PNWR 2", "PNWR"),
+    ("Parrot 1", "Parrot"),
+    ("SoCal 2", "SoCal"),
+]
+
 
+def talkgroup(dest: str) -> str:
     out = re.sub(r"(~2)?(-[0-9]+|\.CC(\..*)?)\Z", "", dest, count=1, flags=re.I | re.S)
-    for old, new in TALKGROUP_ALIASES:
+    for old, new in ALIASES:
         out = out.replace(old, new)
     return out
 

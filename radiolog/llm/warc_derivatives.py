@@ -23,8 +23,6 @@ _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
 _LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n[ \n]*")
 SCHEMA = (
     "source_id string, record_type string, record_id string, refers_to string, target_uri string, date string, "
     "payload_digest string, block_digest string, content string, error string, record binary"
@@ -92,8 +90,8 @@ def http_response(block: bytes) -> tuple[str, dict[str, str], bytes, str]:
 
 def page_text(page: str) -> str:
     """Visible text of an HTML page: one line for each block, entities resolved."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
 def derive(record: bytes | None) -> list[dict]:
@@ -113,10 +111,11 @@ def derive(record: bytes | None) -> list[dict]:
     facts = {
         "source-status": status,
         **{f"source-{k}": v for k, v in sent.items()},
-        "title": _BLANKS.sub(" ", html.unescape(title[1])).strip() if title else None,
+        "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "language": language[1] if language else None,
         "text-length": str(len(text)),
     }
+    payload_digest = headers.get("warc-payload-digest") or digest(payload)
     about = "".join(f"{k}: {v}\r\n" for k, v in facts.items() if v is not None)
     rows = []
     for kind, media, content in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
@@ -138,7 +137,7 @@ def derive(record: bytes | None) -> list[dict]:
                 "refers_to": source,
                 "target_uri": own["WARC-Target-URI"],
                 "date": own["WARC-Date"],
-                "payload_digest": headers.get("warc-payload-digest") or digest(payload),
+                "payload_digest": payload_digest,
                 "block_digest": own["WARC-Block-Digest"],
                 "content": body.decode(),
                 "record": write_record(own, body),

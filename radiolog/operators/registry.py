@@ -60,6 +60,15 @@ def _with_key(df: DataFrame) -> DataFrame:
 _KEY = ["radio_id"] + [f"_k_{c}" for c in schemas.USER_ATTRIBUTES]
 
 
+def first_versions(rows: DataFrame, history: DataFrame, order: list[str]) -> DataFrame:
+    """The first of ``rows`` by ``order`` for each version that ``history`` lacks: its
+    ``radio_id`` and, as ``v``, the ``order`` columns and attributes."""
+    keyed = _with_key(rows.filter(F.col("radio_id").isNotNull()))
+    first = keyed.groupBy(*_KEY).agg(F.min(F.struct(*order, *schemas.USER_ATTRIBUTES)).alias("v"))
+    stored = _with_key(history.select("radio_id", *schemas.USER_ATTRIBUTES)).select(*_KEY)
+    return first.join(stored, on=_KEY, how="left_anti")
+
+
 def added_versions(rows: DataFrame, history: DataFrame) -> DataFrame:
     """History rows that applying the valid loads in ``rows`` adds, in load order.
 
@@ -70,12 +79,7 @@ def added_versions(rows: DataFrame, history: DataFrame) -> DataFrame:
     aggregation and one anti-join, and the answer does not depend on how many
     loads are applied per run.
     """
-    keyed = _with_key(rows.filter(F.col("radio_id").isNotNull()))
-    first = keyed.groupBy(*_KEY).agg(
-        F.min(F.struct("load_no", "pos", "loaded_at", *schemas.USER_ATTRIBUTES)).alias("v")
-    )
-    stored = _with_key(history.select("radio_id", *schemas.USER_ATTRIBUTES)).select(*_KEY)
-    new = first.join(stored, on=_KEY, how="left_anti")
+    new = first_versions(rows, history, ["load_no", "pos", "loaded_at"])
     return new.select(
         (F.col("v.load_no").cast("long") * F.lit(LOAD_ID_SHIFT) + F.col("v.pos")).alias("id"),
         "radio_id",

@@ -19,6 +19,7 @@ from radiolog.functions import talkgroup
 from radiolog.operators.views import current_users, utc_date
 from radiolog.plans import params
 from radiolog.plans.tables import call_log, id_history, known_radio
+from radiolog.sinks import checkpoint_dir, newest_version, publish_version
 
 FEED_TIME_ZONE = "America/Los_Angeles"
 
@@ -270,6 +271,45 @@ def future_dated_calls(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     )
 
 
+def year_ahead_repairs(calls: DataFrame, as_of=None) -> DataFrame:
+    """Calls dated after ``as_of`` whose time a year back is not, with that time, and
+    whether moving them there would repeat a call: one that is dated right, or a misdated
+    one with a smaller id. Those are dropped."""
+    end = params.instant(as_of)
+    back = _one_year_back(F.col("time"), FEED_TIME_ZONE)
+    ahead = calls.filter(F.col("time") > end).withColumn("new_time", back).filter(F.col("new_time") <= end)
+    place = ["new_time", *schemas.CALL_KEY[1:]]
+    moved = ahead.select("id", F.col("time").alias("old_time"), *place)
+    # A misdated call lies after as_of and every new time does not, so calls up to then are dated right.
+    right = calls.filter(F.col("time") <= end).filter(sources.tables.in_span("time", sources.tables.time_span(moved, "new_time")))
+    taken = right.select(F.col("time").alias("new_time"), *place[1:], F.lit(True).alias("taken")).distinct()
+    first = F.min("id").over(Window.partitionBy(*place))
+    return moved.withColumn("first", first).join(taken, place, "left").select(
+        "id", "old_time", "new_time", (F.col("taken").isNotNull() | (F.col("id") > F.col("first"))).alias("dropped")
+    )
+
+
+def repair_year_ahead_calls(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Write the stored calls with those that the feed's year-less times put a year ahead
+    moved back, or dropped where that repeats a call; return one row for each of them.
+
+    The repaired table is a new version under ``target`` (see :func:`read_repaired_calls`),
+    published once it is whole. Repairing it again changes nothing."""
+    checkpoint_dir(spark)
+    calls = call_log(spark, root)
+    repairs = year_ahead_repairs(calls, as_of).checkpoint(eager=True)
+    ahead = calls.filter(F.col("time") > params.instant(as_of)).join(repairs.select("id", "new_time", "dropped"), "id", "left")
+    kept = ahead.filter(~F.coalesce("dropped", F.lit(False))).withColumn("time", F.coalesce("new_time", "time"))
+    repaired = calls.filter(F.col("time") <= params.instant(as_of)).unionByName(kept.select(*calls.columns))
+    publish_version(spark, target or f"{sources.work_root(spark)}/call_log", repaired.write.parquet)
+    return repairs
+
+
+def read_repaired_calls(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version written by :func:`repair_year_ahead_calls`."""
+    return sources.read_call_log(spark, newest_version(spark, target) or f"{target.rstrip('/')}/version=none")
+
+
 def unregistered_heard_radios(spark: SparkSession, root: str) -> DataFrame:
     """Known radios heard in calls that have no row at all in the registry history."""
     heard = call_log(spark, root).filter(F.col("radio_id") > 0).groupBy("radio_id").agg(
@@ -324,33 +364,19 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     merges small days, without a sampling pass over the input. Each file is sorted
     by ``radio_id`` so Parquet statistics skip files for single-radio lookups.
     """
-    import uuid
-
-    from radiolog.sinks import publish_folder
-
     target = target or f"{sources.work_root(spark)}/calls"
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    folder = f"{target.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
-    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     calls = call_log(spark, root).select(
         *[c for c in schemas.CALL_COLUMNS if c not in ("talkgroup", "call_date")],
         talkgroup("dest_group").alias("talkgroup"),
         utc_date("time").alias("call_date"),
     ).select(*schemas.CALL_COLUMNS)
-    (
-        calls.hint("rebalance", "call_date")
-        .sortWithinPartitions("call_date", "radio_id", "time")
-        .write.partitionBy("call_date")
-        .parquet(staging)
-    )
-    publish_folder(spark, staging, folder)
+    rows = calls.hint("rebalance", "call_date").sortWithinPartitions("call_date", "radio_id", "time")
+    publish_version(spark, target, rows.write.partitionBy("call_date").parquet)
     return read_call_table(spark, target)
 
 
 def read_call_table(spark: SparkSession, target: str) -> DataFrame:
     """The newest version of a call table written by :func:`materialize_call_table`."""
-    from radiolog.sinks import newest_version
-
     folder = newest_version(spark, target)
     return sources.read_calls(spark, folder or f"{target.rstrip('/')}/version=none")
 
@@ -457,6 +483,17 @@ SELECT id, time, radio_id, dest_group, cbridge,
 FROM call_log WHERE time > TIMESTAMPTZ '{as_of}+00'
 """
 
+REPAIR_YEAR_AHEAD_CALLS_SQL = """
+WITH backs AS (SELECT *, ((time AT TIME ZONE 'America/Los_Angeles') - INTERVAL 1 YEAR) AT TIME ZONE 'America/Los_Angeles' AS new_time
+               FROM call_log WHERE time > TIMESTAMPTZ '{as_of}+00'),
+ahead AS (SELECT * FROM backs WHERE new_time <= TIMESTAMPTZ '{as_of}+00')
+SELECT id, time AS old_time, new_time,
+       EXISTS (SELECT 1 FROM call_log c WHERE c.time = a.new_time AND c.source_peer = a.source_peer
+               AND c.source_radio = a.source_radio AND c.dest_group = a.dest_group)
+       OR id > min(id) OVER (PARTITION BY new_time, source_peer, source_radio, dest_group) AS dropped
+FROM ahead a
+"""
+
 UNREGISTERED_HEARD_RADIOS_SQL = """
 SELECT radio_id, count(*) AS n_calls, min(time) AS first_heard, max(time) AS last_heard
 FROM call_log WHERE radio_id > 0 AND radio_id NOT IN (SELECT radio_id FROM id_history)

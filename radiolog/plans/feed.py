@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiolog import schemas, sources
@@ -225,6 +225,32 @@ def cursor_restarts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def poll_resume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per run of the ingest, whether its first poll asked for the cursor that was logged
+    last for its bridge before it; a wrong start loses or repeats calls.
+
+    Polls and log rows are put in one order of time, by hour, and each poll takes the
+    newest log row before it, so neither side is compared with all of the other."""
+    from radiolog.operators.ordering import with_earlier
+
+    polls = sources.read_table(spark, sources.table_path(root, "polls"), schemas.POLLS)
+    first = polls.groupBy("run_id").agg(F.min(F.struct("asked_at", "poll_id", "cbridge", "asked_number")).alias("p"))
+    log = cursor_log(spark, root).select("cbridge", "time", "update_number").unionByName(ingest_log_rows(spark, root))
+    logged = log.filter(F.col("cbridge").isNotNull()).select(
+        "cbridge", F.col("time").alias("at"), F.lit(1).alias("kind"), F.struct("time", "update_number").alias("entry")
+    )
+    asked = first.select(F.col("p.cbridge").alias("cbridge"), F.col("p.asked_at").alias("at"), F.lit(0).alias("kind"), "run_id", "p.asked_number")
+    events = logged.unionByName(asked, allowMissingColumns=True)
+    hour = F.floor(F.unix_micros("at") / F.lit(60 * _MINUTE))
+    events = with_earlier(events, ["cbridge"], hour, {"before": (F.max("entry"), F.max)})
+    so_far = F.max("entry").over(Window.partitionBy("cbridge", "_bucket").orderBy("at", "kind"))
+    number = F.coalesce(so_far, F.col("before"))["update_number"].cast("long")
+    return events.withColumn("logged_number", number).filter("kind = 0").select(
+        "run_id", "cbridge", F.col("at").alias("asked_at"), "asked_number", "logged_number",
+        F.col("asked_number").eqNullSafe(F.col("logged_number")).alias("agrees"),
+    )
+
+
 def first_copies(decoded: DataFrame) -> DataFrame:
     """One row per call key: the copy with the earliest capture, then the smaller
     bridge, then the smaller position. A grouped minimum over a struct led by
@@ -436,3 +462,15 @@ SELECT cbridge, time, update_number FROM (
   SELECT *, row_number() OVER (PARTITION BY cbridge ORDER BY time DESC, id DESC) AS rn FROM cursor_log)
 WHERE rn = 1
 """
+
+POLL_RESUME_CHECK_SQL = """
+WITH {frame_split},
+log AS (SELECT cbridge, time, update_number FROM cursor_log WHERE cbridge IS NOT NULL
+        UNION ALL SELECT cbridge, fetched_at, {cursor} FROM split
+        WHERE NOT short AND len(done) > 0 AND {cursor} IS NOT NULL AND cbridge IS NOT NULL),
+newest AS (SELECT cbridge, time, max(update_number) AS update_number FROM log GROUP BY ALL),
+firsts AS (SELECT * FROM polls QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY asked_at, poll_id) = 1)
+SELECT f.run_id, f.cbridge, f.asked_at, f.asked_number, n.update_number AS logged_number,
+       f.asked_number IS NOT DISTINCT FROM n.update_number AS agrees
+FROM firsts f ASOF LEFT JOIN newest n ON f.cbridge = n.cbridge AND f.asked_at > n.time
+"""

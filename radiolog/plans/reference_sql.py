@@ -14,6 +14,7 @@ from radiolog.functions.talkgroup import talkgroup_sql
 from radiolog.plans import calls as c
 from radiolog.plans import exports as e
 from radiolog.plans import feed as f
+from radiolog.plans import patterns as p
 from radiolog.plans import registry as r
 
 _TG = talkgroup_sql("dest_group")
@@ -251,3 +252,23 @@ def talkgroup_hourly_profile() -> str:
 
 def radio_roaming() -> str:
     return _sql(c.RADIO_ROAMING_SQL)
+
+
+def talkgroup_conversations() -> str:
+    return _sql(p.TALKGROUP_CONVERSATIONS_SQL)
+
+
+def site_outages(as_of: str) -> str:
+    return _sql(p.SITE_OUTAGES_SQL, as_of=as_of)
+
+
+def radio_id_conflicts() -> str:
+    return _sql(p.RADIO_ID_CONFLICTS_SQL)
+
+
+def poll_resume_check() -> str:
+    return _sql(f.POLL_RESUME_CHECK_SQL)
+
+
+def repair_year_ahead_calls(as_of: str) -> str:
+    return _sql(c.REPAIR_YEAR_AHEAD_CALLS_SQL, as_of=as_of)

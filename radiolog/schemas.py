@@ -55,6 +55,23 @@ CURSOR_LOG = T.StructType([
     T.StructField("update_number", T.IntegerType()),
 ])
 
+# Requests that the ingest sent to the bridges.
+POLLS = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("cbridge", T.StringType()),
+    T.StructField("asked_at", T.TimestampType()),
+    T.StructField("asked_number", T.LongType()),
+    T.StructField("answered_at", T.TimestampType()),
+])
+
+# Registry snapshots as published, one JSON document per row.
+REGISTRY_DOCUMENTS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("document", T.StringType()),
+])
+
 # Cursor rows as an ingest appends them.
 INGEST_LOG = T.StructType([
     T.StructField("cbridge", T.StringType()),

@@ -5,6 +5,7 @@ from radiolog.sinks.files import (
     exists,
     newest_version,
     publish_folder,
+    publish_version,
     write_json_rows,
     write_once,
     write_single_text_file,
@@ -15,6 +16,7 @@ __all__ = [
     "exists",
     "newest_version",
     "publish_folder",
+    "publish_version",
     "write_json_rows",
     "write_once",
     "write_single_text_file",

@@ -6,7 +6,9 @@ removed (their own staging folders).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,6 +112,18 @@ def write_once(df: DataFrame, folder: str) -> bool:
     return publish_folder(spark, staging, folder)
 
 
+def publish_version(spark: SparkSession, target: str, write: Callable[[str], None]) -> str:
+    """Add a ``version=<UTC stamp>`` folder under ``target``. ``write`` fills a staging folder,
+    which is renamed once it is whole; readers take the newest version."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    folder = f"{target.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    write(staging)
+    if not publish_folder(spark, staging, folder):
+        raise OSError(f"could not rename {staging} to {folder}")
+    return folder
+
+
 def newest_version(spark: SparkSession, path: str) -> str | None:
     """The newest ``version=<stamp>`` folder under ``path`` (stamps sort by time)."""
     fs, p = _fs(spark, path)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("call_log", "id_history", "frames", "cursor_log", "registry_entries")
+TABLES = ("call_log", "id_history", "frames", "cursor_log", "registry_entries", "polls")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

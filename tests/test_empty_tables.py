@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from radiolog import schemas, streaming
-from radiolog.plans import calls, exports, feed, registry
+from radiolog.plans import calls, exports, feed, patterns, refresh, registry
 
 A = "2024-12-31 00:00:00"
 
@@ -30,10 +30,17 @@ def empty_root(tmp_path_factory):
     _empty(f"{root}/cursor_log.parquet", schemas.CURSOR_LOG)
     _empty(f"{root}/id_history.parquet", schemas.ID_HISTORY)
     _empty(f"{root}/registry_entries.parquet", schemas.REGISTRY_ENTRIES)
+    _empty(f"{root}/polls.parquet", schemas.POLLS)
     return root
 
 
 JOBS = {
+    "talkgroup_conversations": patterns.talkgroup_conversations,
+    "site_outages": lambda s, d: patterns.site_outages(s, d, as_of=A),
+    "radio_id_conflicts": patterns.radio_id_conflicts,
+    "poll_resume_check": feed.poll_resume_check,
+    "repair_year_ahead_calls": lambda s, d: calls.repair_year_ahead_calls(s, d, as_of=A),
+    "refresh_contact_lists": refresh.refresh_contact_lists,
     "talkgroup_names": calls.talkgroup_names,
     "talkgroup_activity": lambda s, d: calls.talkgroup_activity(s, d, as_of=A),
     "recent_calls": lambda s, d: calls.recent_calls(s, d, as_of=A),

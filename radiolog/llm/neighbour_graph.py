@@ -2,9 +2,10 @@
 
 Each vector keeps a short list of its nearest neighbours. The lists start from vectors on
 the same side of random hyperplanes and improve by comparing the neighbours of neighbours.
-Edges above the threshold join vectors into components. A full list may hide further links,
-so it is enlarged to the whole component, which is compared in blocks that only return
-counts: even a very large group of copies never becomes a list of pairs.
+Every comparison also returns which vectors the links in it connect, however many there are,
+so links that find no place in a short list still join components. The links inside each
+component are then counted in blocks: even a very large group of near copies never becomes a
+list of pairs. Equal vectors are compared only once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ BLOCK = 512
 #: Vectors that the audit compares with all others, and the share of links it expects.
 AUDITED = 100
 EXPECTED_RECALL = 0.97
+#: Two vectors and their cosine, or null for two that links connect, perhaps over others.
 _EDGE = "a long, b long, near double"
 
 
@@ -38,41 +40,71 @@ def _unit(vectors: pa.Array | pa.ListArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray, out: list[tuple[np.ndarray, ...]]) -> None:
-    """Add to ``out`` the nearest neighbours of each row among the others."""
+def _connected(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row is connected with, by a symmetric matrix of links."""
+    first = np.arange(len(linked))
+    while True:
+        lower = np.minimum(first, np.where(linked, first, len(first)).min(axis=1, initial=len(first)))
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _nearest(ids: np.ndarray, x: np.ndarray, threshold: float, out: list[tuple[np.ndarray, ...]]) -> None:
+    """Add to ``out`` the nearest neighbours of each row among the others, and one edge
+    without a cosine for each row that links connect with an earlier one."""
     k = min(NEIGHBOURS, len(ids) - 1)
     if k > 0:
         near = x @ x.T
         np.fill_diagonal(near, -2)
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        out.append((np.repeat(ids, k), ids[best].ravel(), np.take_along_axis(near, best, 1).ravel()))
+        best_near = np.take_along_axis(near, best, 1)
+        out.append((np.repeat(ids, k), ids[best].ravel(), best_near.ravel()))
+        own = np.flatnonzero(best_near.max(axis=1) >= threshold)
+        first = own[_connected(near[np.ix_(own, own)] >= threshold)]
+        later = first != own
+        out.append((ids[own[later]], ids[first[later]], np.full(later.sum(), np.nan)))
 
 
 def _edges(out: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     a, b, near = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float64())], ["a", "b", "near"])
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float64(), from_pandas=True)], ["a", "b", "near"])
 
 
-def _groups_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _groups_nearest(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Nearest neighbours inside each row's list of (id, vector)."""
     for batch in batches:
         out: list[tuple[np.ndarray, ...]] = []
         for group in batch.column(0):
             members = group.values
-            _nearest(members.field("vec_id").to_numpy(zero_copy_only=False), _unit(members.field("x")), out)
+            _nearest(members.field("vec_id").to_numpy(zero_copy_only=False), _unit(members.field("x")), threshold, out)
         yield _edges(out)
 
 
 def _best_lists(edges: DataFrame) -> DataFrame:
-    """The nearest ``NEIGHBOURS`` of every vector."""
-    ranked = edges.groupBy("a", "b").agg(F.max("near").alias("near"))
-    lists = ranked.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("near", "b")), asc=False).alias("all"))
-    return stored(lists.select("a", F.explode(F.slice("all", 1, NEIGHBOURS)).alias("x")).select("a", "x.b", "x.near"))
+    """The nearest ``NEIGHBOURS`` of every vector, and all edges without a cosine."""
+    ranked = edges.groupBy("a", "b", F.isnull("near").alias("connected")).agg(F.max("near").alias("near"))
+    lists = ranked.groupBy("a").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("connected"), F.struct("near", "b"))), asc=False).alias("all"),
+        F.collect_list(F.when(F.col("connected"), F.struct("near", "b"))).alias("connected"),
+    )
+    kept = F.concat(F.slice("all", 1, NEIGHBOURS), "connected")
+    return stored(lists.select("a", F.explode(kept).alias("x")).select("a", "x.b", "x.near"))
+
+
+def _in_pairs_of_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of each key into blocks ``own``, and repeat them so that every two
+    blocks ``i`` and ``j`` of a key, also equal ones, come together."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(sizes, list(keys)).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    sides = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return sides.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
 
-def _starting_edges(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """Neighbours among vectors on the same side of random hyperplanes. A side with many
-    vectors is dealt into blocks."""
+def _starting_edges(vectors: DataFrame, count: int, seed: int, threshold: float) -> DataFrame:
+    """Neighbours among vectors on the same side of random hyperplanes. All vectors of a side
+    are compared with each other, those of a large one in pairs of blocks."""
     bits = max(1, int(np.log2(max(2, count / 64))))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,23 +118,34 @@ def _starting_edges(vectors: DataFrame, count: int, seed: int) -> DataFrame:
                 codes[own] = (side << np.arange(bits)).sum(axis=2) + (int(n) << 32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes), pa.list_(pa.int64()))], ["vec_id", "x", "codes"])
 
-    rows = vectors.mapInArrow(sides, "vec_id long, x array<double>, codes array<long>")
-    rows = stored(rows.select("vec_id", "x", F.posexplode("codes").alias("table", "side")))
-    parts = rows.groupBy("table", "side").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    dealt = rows.join(parts, ["table", "side"]).withColumn("part", F.pmod(F.xxhash64("vec_id", "table"), F.col("parts")))
-    groups = dealt.groupBy("table", "side", "part").agg(F.collect_list(F.struct("vec_id", "x")).alias("members"))
-    return groups.select("members").mapInArrow(_groups_nearest, _EDGE)
+    rows = vectors.select("vec_id", "x").mapInArrow(sides, "vec_id long, x array<double>, codes array<long>")
+    rows = _in_pairs_of_blocks(rows.select("vec_id", "x", F.posexplode("codes").alias("table", "side")), "table", "side")
+    rows = rows.filter("i < j or blocks = 1")
+    groups = rows.groupBy("table", "side", "i", "j").agg(F.collect_list(F.struct("vec_id", "x")).alias("members"))
+    return groups.select("members").mapInArrow(lambda batches: _groups_nearest(batches, threshold), _EDGE)
 
 
-def _refined(lists: DataFrame, vectors: DataFrame) -> DataFrame:
+def _refined(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Lists after comparing all neighbours of each vector, in either direction, with each
-    other. Vectors that very many others name take a hashed selection of those; they have
-    full lists anyway, which are enlarged later."""
-    named = lists.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    other. Vectors that very many others name take a hashed selection of those."""
+    near = lists.filter("near is not null")
+    named = near.select(F.col("b").alias("a"), F.col("a").alias("b"))
     named = named.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(NEIGHBOURS)).alias("slot")).agg(F.min("b").alias("b")).select("a", "b")
-    around = lists.select("a", "b").union(named).union(lists.select("a", "a")).distinct()
-    groups = around.join(vectors.withColumnRenamed("vec_id", "b"), "b").groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("vec_id"), "x")).alias("members"))
-    return _best_lists(lists.union(groups.select("members").mapInArrow(_groups_nearest, _EDGE)))
+    around = near.select("a", "b").union(named).union(near.select("a", "a")).distinct()
+    members = around.join(vectors.select(F.col("vec_id").alias("b"), "x"), "b")
+    groups = members.groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("vec_id"), "x")).alias("members"))
+    found = groups.select("members").mapInArrow(lambda batches: _groups_nearest(batches, threshold), _EDGE)
+    return _best_lists(lists.union(found))
+
+
+def _descended(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Lists refined until that hardly brings nearer neighbours."""
+    while True:
+        before = lists.agg(F.count("near"), F.sum("near")).first()
+        lists = _refined(lists, vectors, threshold)
+        after = lists.agg(F.count("near"), F.sum("near")).first()
+        if (after[1] or 0) - (before[1] or 0) <= 0.02 * (after[0] or 1):
+            return lists
 
 
 def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float:
@@ -125,34 +168,32 @@ def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float
                 out.append((sampled[i], ids[own][j], near[i, j]))
             yield _edges(out)
 
-    links = vectors.mapInArrow(compare, _EDGE).filter("a <> b")
+    links = vectors.select("vec_id", "x").mapInArrow(compare, _EDGE).filter("a <> b")
     ends = links.join(components.toDF("a", "ca"), "a", "left").join(components.toDF("b", "cb"), "b", "left")
     total, met = ends.agg(F.count("*"), F.count(F.when(F.col("ca") == F.col("cb"), 1))).first()
     return met / total if total else 1.0
 
 
 def _links_within(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of every vector inside its component, from pairs of blocks."""
-    members = components.join(vectors, components.node == vectors.vec_id).select("component", "vec_id", "x")
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    sides = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sides = sides.select("component", "vec_id", "x", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    """Exact number of vectors that every vector links with inside its component, itself and
+    all equal ones included, from pairs of blocks."""
+    members = components.join(vectors, components.node == vectors.vec_id).select("component", "vec_id", "x", "copies")
+    sides = _in_pairs_of_blocks(members, "component").select("component", "vec_id", "x", "copies", "own", "i", "j")
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        x = _unit(pa.array(list(rows["x"]), pa.list_(pa.float64())))
+        x, copies = _unit(pa.array(list(rows["x"]), pa.list_(pa.float64()))), rows["copies"].to_numpy()
         left, right = (np.flatnonzero(rows["own"] == rows[c].iloc[0]) for c in ("i", "j"))
         near = x[left] @ x[right].T >= threshold
         n = np.zeros(len(rows), dtype=np.int64)
-        n[left] += near.sum(axis=1)
-        if rows["i"].iloc[0] != rows["j"].iloc[0]:
-            n[right] += near.sum(axis=0)
+        if rows["i"].iloc[0] == rows["j"].iloc[0]:
+            np.fill_diagonal(near, True)
         else:
-            n -= 1
+            n[right] = copies[left] @ near
+        n[left] = near @ copies[right]
         return pd.DataFrame({"vec_id": rows["vec_id"], "n": n})
 
     counts = sides.groupBy("component", "i", "j").applyInPandas(count, "vec_id long, n long")
-    return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    return counts.groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
 @leaves_only_its_result
@@ -171,26 +212,25 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
     )
     each = stored(each)
     finite = F.forall("x", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
-    vectors = stored(each.filter(F.col("vec_id").isNotNull() & finite & F.exists("x", lambda v: v != 0)))
+    good = each.filter(F.col("vec_id").isNotNull() & finite & F.exists("x", lambda v: v != 0))
+    vectors = stored(good.groupBy("x").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     count = vectors.count()
-    edges = None
+    lists = None
     for seed in range(3):
-        start = _starting_edges(vectors, count, seed)
-        lists = _best_lists(start if edges is None else edges.union(start))
-        while True:
-            before = lists.agg(F.count("*"), F.sum("near")).first()
-            lists = _refined(lists, vectors)
-            after = lists.agg(F.count("*"), F.sum("near")).first()
-            if (after[1] or 0) - (before[1] or 0) <= 0.02 * (after[0] or 1):
-                break
-        edges = lists
-        components = stored(connected_components(edges.filter(F.col("near") >= threshold).select("a", "b")))
+        start = _starting_edges(vectors, count, seed, threshold)
+        lists = _best_lists(start if lists is None else lists.union(start))
+        lists = _descended(lists, vectors, threshold)
+        components = stored(connected_components(lists.filter("near is null").select("a", "b")))
         if _audit(vectors, components, threshold) >= EXPECTED_RECALL:
             break
     links = _links_within(vectors, components, threshold)
-    found = components.join(links, components.node == links.vec_id).select("vec_id", "n_links", "component")
+    found = vectors.join(components, vectors.vec_id == components.node, "left").join(links, "vec_id", "left").select(
+        F.col("x").alias("same"),
+        (F.coalesce("n", "copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
     component = F.coalesce("component", "vec_id")
-    return each.select("vec_id").join(found, "vec_id", "left").select(
+    return each.join(found, (F.col("x") == F.col("same")) & F.col("vec_id").isNotNull(), "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         component.alias("component_id"),

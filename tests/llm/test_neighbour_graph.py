@@ -44,6 +44,18 @@ def test_groups_of_copies_and_odd_vectors(spark):
     assert all(got[i][0] <= expected[i][0] for i in got)
 
 
+def test_links_between_groups_of_copies(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.normal(size=32).tolist()) for i in range(200)]
+    for _ in range(10):  # two groups with a cosine of 0.96 between them, each larger than a neighbour list
+        one, other = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        for base in (one, 0.96 * one + 0.28 * other):
+            rows += [(len(rows) + k, (base + rng.normal(size=32) * 1e-4).tolist()) for k in range(12)]
+            rows += [(len(rows) + k, base.tolist()) for k in range(3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert as_dict(near_duplicate_vectors(df)) == brute_force(rows)
+
+
 def test_tables(spark, odd):
     rows = {(r.vec_id, tuple(r.embedding) if r.embedding else None) for r in spark.read.parquet(f"{odd}/embeddings.parquet").collect()}
     assert as_dict(near_duplicate_embeddings(spark, odd)).keys() == {i for i, _ in rows}

@@ -2,6 +2,8 @@
 
 Each vector keeps a short list of its nearest neighbours. The lists start from vectors on
 the same side of random hyperplanes and improve by comparing the neighbours of neighbours.
+The number of sets of hyperplanes grows with the table, so that a link is found with the same
+high probability in a table of any size.
 Every comparison also returns which vectors the links in it connect, however many there are,
 so links that find no place in a short list still join components. The links inside each
 component are then counted in blocks: even a very large group of near copies never becomes a
@@ -22,13 +24,12 @@ from radiolog.llm.components import connected_components
 from radiolog.llm.scratch import leaves_only_its_result, read_corpus_table, stored
 
 NEIGHBOURS = 8
-#: Sets of hyperplanes that the lists start from; each audit that fails adds as many.
+#: Sets of hyperplanes that are worked on at once.
 TABLES = 4
 #: Vectors compared at once in one task.
 BLOCK = 512
-#: Vectors that the audit compares with all others, and the share of links it expects.
-AUDITED = 100
-EXPECTED_RECALL = 0.97
+#: Least probability that two vectors at the threshold are compared.
+EXPECTED_RECALL = 0.999
 #: Two vectors and their cosine, or null for two that links connect, perhaps over others.
 _EDGE = "a long, b long, near double"
 
@@ -102,19 +103,27 @@ def _in_pairs_of_blocks(rows: DataFrame, *keys: str) -> DataFrame:
     return sides.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
 
-def _starting_edges(vectors: DataFrame, count: int, seed: int, threshold: float) -> DataFrame:
+def _hyperplanes(count: int, threshold: float) -> tuple[int, int]:
+    """Number of hyperplanes in a set, and of sets, with which two vectors at the threshold
+    are on the same side of a whole set at least once with ``EXPECTED_RECALL``. This depends
+    only on the angle between them, not on the other vectors."""
+    planes = int(np.log2(max(1, 4 * count / BLOCK)))
+    together = (1 - np.arccos(threshold) / np.pi) ** planes
+    return planes, 1 if together == 1 else int(np.ceil(np.log(1 - EXPECTED_RECALL) / np.log1p(-together)))
+
+
+def _starting_edges(vectors: DataFrame, bits: int, tables: range, threshold: float) -> DataFrame:
     """Neighbours among vectors on the same side of random hyperplanes. All vectors of a side
     are compared with each other, those of a large one in pairs of blocks."""
-    bits = max(1, int(np.log2(max(2, count / 64))))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(batch.column(1).offsets.to_numpy())
-            codes = np.zeros((len(batch), TABLES), dtype=np.int64)
+            codes = np.zeros((len(batch), len(tables)), dtype=np.int64)
             for n in np.unique(lengths):
                 own = np.flatnonzero(lengths == n)
-                planes = np.random.default_rng([seed, int(n)]).normal(size=(int(n), TABLES * bits))
-                side = (_unit(batch.column(1).take(pa.array(own))) @ planes > 0).reshape(len(own), TABLES, bits)
+                planes = np.hstack([np.random.default_rng([table, int(n)]).normal(size=(int(n), bits)) for table in tables])
+                side = (_unit(batch.column(1).take(pa.array(own))) @ planes > 0).reshape(len(own), len(tables), bits)
                 codes[own] = (side << np.arange(bits)).sum(axis=2) + (int(n) << 32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes), pa.list_(pa.int64()))], ["vec_id", "x", "codes"])
 
@@ -148,32 +157,6 @@ def _descended(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFr
             return lists
 
 
-def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float:
-    """Share of the links of ``AUDITED`` vectors, found by comparing them with all others,
-    whose ends are in one component."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(AUDITED).collect()
-    groups: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for n in {len(r.x) for r in sample}:
-        own = [r for r in sample if len(r.x) == n]
-        groups[n] = np.array([r.vec_id for r in own]), _unit(pa.array([r.x for r in own], pa.list_(pa.float64())))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, lengths = batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
-            out: list[tuple[np.ndarray, ...]] = []
-            for n, (sampled, x) in groups.items():
-                own = np.flatnonzero(lengths == n)
-                near = x @ _unit(batch.column(1).take(pa.array(own))).T if len(own) else np.zeros((len(x), 0))
-                i, j = np.nonzero(near >= threshold)
-                out.append((sampled[i], ids[own][j], near[i, j]))
-            yield _edges(out)
-
-    links = vectors.select("vec_id", "x").mapInArrow(compare, _EDGE).filter("a <> b")
-    ends = links.join(components.toDF("a", "ca"), "a", "left").join(components.toDF("b", "cb"), "b", "left")
-    total, met = ends.agg(F.count("*"), F.count(F.when(F.col("ca") == F.col("cb"), 1))).first()
-    return met / total if total else 1.0
-
-
 def _links_within(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """Exact number of vectors that every vector links with inside its component, itself and
     all equal ones included, from pairs of blocks."""
@@ -214,15 +197,13 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
     finite = F.forall("x", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
     good = each.filter(F.col("vec_id").isNotNull() & finite & F.exists("x", lambda v: v != 0))
     vectors = stored(good.groupBy("x").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    count = vectors.count()
+    bits, tables = _hyperplanes(vectors.count(), threshold)
     lists = None
-    for seed in range(3):
-        start = _starting_edges(vectors, count, seed, threshold)
+    for first in range(0, tables, TABLES):
+        start = _starting_edges(vectors, bits, range(first, min(first + TABLES, tables)), threshold)
         lists = _best_lists(start if lists is None else lists.union(start))
-        lists = _descended(lists, vectors, threshold)
-        components = stored(connected_components(lists.filter("near is null").select("a", "b")))
-        if _audit(vectors, components, threshold) >= EXPECTED_RECALL:
-            break
+    lists = _descended(lists, vectors, threshold)
+    components = stored(connected_components(lists.filter("near is null").select("a", "b")))
     links = _links_within(vectors, components, threshold)
     found = vectors.join(components, vectors.vec_id == components.node, "left").join(links, "vec_id", "left").select(
         F.col("x").alias("same"),

@@ -56,6 +56,18 @@ def test_links_between_groups_of_copies(spark):
     assert as_dict(near_duplicate_vectors(df)) == brute_force(rows)
 
 
+def test_few_links_in_a_large_table(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(12_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for k in range(0, 120, 2):  # pairs just above the threshold, without other neighbours
+        across = x[k + 1] - (x[k + 1] @ x[k]) * x[k]
+        x[k + 1] = 0.951 * x[k] + np.sqrt(1 - 0.951**2) * across / np.linalg.norm(across)
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = as_dict(near_duplicate_vectors(df))
+    assert {i: v for i, v in got.items() if v[0]} == {k: (1, k - k % 2) for k in range(120)}
+
+
 def test_tables(spark, odd):
     rows = {(r.vec_id, tuple(r.embedding) if r.embedding else None) for r in spark.read.parquet(f"{odd}/embeddings.parquet").collect()}
     assert as_dict(near_duplicate_embeddings(spark, odd)).keys() == {i for i, _ in rows}

@@ -73,10 +73,21 @@ def _plain(text: str) -> str:
 _PLAIN = {**{c: c + 32 for c in range(65, 91)}, **{c: 32 for c in (9, 10, 11, 12, 13)}}
 
 
+def _matches(label: str, text: str, start: int, end: int) -> Iterator[regex.Match]:
+    """Places of a notice in a part of ``text``: the best one, then those on both sides of it."""
+    pattern, least = _searcher()[1][label], len(NOTICES[label]) - allowed_errors(NOTICES[label])
+    areas = [(start, min(end, len(text)))]
+    while areas:
+        a, b = areas.pop()
+        if b - a >= least and (m := pattern.search(text, a, b)):
+            yield m
+            areas += [(a, m.start()), (m.end(), b)]
+
+
 def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
     """``(label, start, end, edits)`` of every notice in ``text``, in characters. Of
     overlapping notices those with the fewest edits for their length stay."""
-    automaton, patterns = _searcher()
+    automaton, _ = _searcher()
     text = _plain(text)
     windows: dict[str, list[list[int]]] = {}
     for end, (length, uses) in automaton.iter(text):
@@ -92,7 +103,7 @@ def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
     found = set()
     for label, areas in windows.items():
         for a, b in areas:
-            for m in patterns[label].finditer(text, a, min(b, len(text))):
+            for m in _matches(label, text, a, b):
                 found.add((sum(m.fuzzy_counts) / len(NOTICES[label]), -len(NOTICES[label]), m.start(), m.end(), label, sum(m.fuzzy_counts)))
     kept: list[tuple[str, int, int, int]] = []
     taken: set[int] = set()

@@ -34,6 +34,13 @@ def test_notices_with_errors():
     assert fuzzy_notices("a licence to drive, released on friday; all kinds of rights") == []
 
 
+def test_notices_close_together():
+    wrong, right = "released under the mit licence", "released under the mit license"
+    for texts in ((wrong, right), (right, wrong), (wrong, right, wrong)):
+        found = fuzzy_notices(". ".join(texts))
+        assert [(label, start, edits) for label, start, _, edits in found] == [("mit-notice", 32 * i, int(x == wrong)) for i, x in enumerate(texts)]
+
+
 def test_edges(spark):
     rows = [(1, None), (2, ""), (3, "The MIT\nLicense"), (4, "mit"), (5, "license mit license"), (None, "x " * 50_000 + "apache-license")]
     df = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, labels string")

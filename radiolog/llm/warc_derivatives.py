@@ -72,20 +72,43 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
-def http_response(block: bytes) -> tuple[str, dict[str, str], bytes, str]:
-    """Status line, headers, payload as sent, and decoded text of an HTTP response."""
+def _decompressed(body: bytes) -> tuple[bytes, str | None]:
+    """All members of a compressed body, as far as they go, and what is wrong with it."""
+    parts: list[bytes] = []
+    while body.strip(b"\0"):
+        member = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            return b"".join(parts), "compressed body is followed by other bytes"
+        if not member.eof:
+            return b"".join(parts), "compressed body ends early"
+        body = member.unused_data
+    return b"".join(parts), None
+
+
+def http_response(block: bytes) -> tuple[str, dict[str, str], bytes, str | None, str | None]:
+    """Status line, headers, payload as sent, and decoded text of an HTTP response, and what
+    is wrong with its body. A body in an unknown encoding has no text."""
     head, found, payload = block.partition(b"\r\n\r\n")
     status, headers = _header_lines(head)
     if not found or not status.startswith("HTTP/"):
         raise ValueError("not an HTTP response")
     body = _unchunked(payload) if headers.get("transfer-encoding", "").lower() == "chunked" else payload
-    if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
+    problem = None
+    for encoding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        if encoding.strip() in ("gzip", "x-gzip", "deflate"):
+            body, wrong = _decompressed(body)
+            problem = problem or wrong
+        elif encoding.strip() not in ("", "identity"):
+            return status, headers, payload, None, f"unknown content encoding {encoding.strip()}"
     charset = re.search(r"charset=\"?([\w-]+)", headers.get("content-type", ""), re.I)
     try:
-        return status, headers, payload, body.decode(charset[1] if charset else "utf-8", "replace")
+        return status, headers, payload, body.decode(charset[1] if charset else "utf-8", "replace"), problem
     except LookupError:
-        return status, headers, payload, body.decode("utf-8", "replace")
+        return status, headers, payload, body.decode("utf-8", "replace"), problem
 
 
 def page_text(page: str) -> str:
@@ -101,24 +124,26 @@ def derive(record: bytes | None) -> list[dict]:
         headers, block = read_record(record or b"")
         if headers.get("warc-type") != "response":
             return []
-        status, sent, payload, page = http_response(block)
+        status, sent, payload, page, problem = http_response(block)
     except (ValueError, zlib.error) as error:
         return [{"record_type": "unreadable", "error": str(error)}]
     source = headers.get("warc-record-id") or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest(record))}>"
     is_page = "html" in sent.get("content-type", "html").lower()
-    text = page_text(page) if is_page else page
-    title, language = _TITLE.search(page), _LANGUAGE.search(page)
+    text = page_text(page) if is_page and page is not None else page
+    title, language = _TITLE.search(page or ""), _LANGUAGE.search(page or "")
     facts = {
         "source-status": status,
         **{f"source-{k}": v for k, v in sent.items()},
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "language": language[1] if language else None,
-        "text-length": str(len(text)),
+        "text-length": None if text is None else str(len(text)),
     }
     payload_digest = headers.get("warc-payload-digest") or digest(payload)
     about = "".join(f"{k}: {v}\r\n" for k, v in facts.items() if v is not None)
     rows = []
     for kind, media, content in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
+        if content is None:
+            continue
         body = content.encode("utf-8", "replace")
         own = {
             "WARC-Type": kind,
@@ -140,6 +165,7 @@ def derive(record: bytes | None) -> list[dict]:
                 "payload_digest": payload_digest,
                 "block_digest": own["WARC-Block-Digest"],
                 "content": body.decode(),
+                "error": problem,
                 "record": write_record(own, body),
             }
         )
@@ -152,7 +178,9 @@ def derived_records(records: DataFrame) -> DataFrame:
 
     ``payload_digest`` is the source's. Repeated rows give equal records, as record ids
     follow from the source's. Null or damaged records give a row of type ``unreadable``
-    with the ``error``. Other columns are ignored.
+    with the ``error``. It also tells of compressed bodies that are damaged behind their
+    beginning, whose text goes as far as they can be read, and of unknown content encodings,
+    which give no conversion record. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

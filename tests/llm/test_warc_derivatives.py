@@ -46,6 +46,20 @@ def test_encodings(spark):
     assert {r.content for r in derive(spark, sent) if r.record_type == "conversion"} == {page_text(PAGE)}
 
 
+def test_compressed_bodies(spark):
+    # damaged and unreadable bodies are made up for this test
+    def found(body, encoding="gzip"):
+        rows = derive(spark, [response(body, f"Content-Type: text/plain\r\nContent-Encoding: {encoding}")])
+        return {r.record_type: r.content for r in rows}.get("conversion"), {r.error for r in rows}
+
+    one, two = gzip.compress(b"one "), gzip.compress(b"two")
+    assert found(one + two) == ("one two", {None})
+    assert found(gzip.compress(one + two), "gzip, gzip") == ("one two", {None})
+    assert found(one + two[:-8]) == ("one two", {"compressed body ends early"})
+    assert found(one + b"rest") == ("one ", {"compressed body is followed by other bytes"})
+    assert found(b"\x0b\x01\x80abc\x03", "br") == (None, {"unknown content encoding br"})
+
+
 def test_odd_records(spark):
     good = response(b"")
     assert [r.content for r in derive(spark, [good]) if r.record_type == "conversion"] == [""]

@@ -193,18 +193,21 @@ def predicted_languages(documents: DataFrame, model: ByteLanguageModel) -> DataF
 
 def fit(labelled: DataFrame) -> ByteLanguageModel:
     """Train on ``text`` and ``lang`` of ``labelled``; rows where either is null or the
-    text is blank are left out. Only the first 4,000 characters of a training text are
-    sent to the driver, at most ``DOCUMENTS_PER_LANGUAGE`` texts for each language."""
-    rows = labelled.filter("lang is not null and trim(text) <> ''").select("lang", F.substring("text", 1, 4000).alias("text"))
-    order = F.xxhash64("text")
+    text is blank are left out. Only windows spread over the whole of each training text are
+    sent to the driver, from at most ``DOCUMENTS_PER_LANGUAGE`` texts for each language."""
+    last = f"greatest(0, octet_length(text) - {WINDOW})"
+    starts = f"array_distinct(transform(sequence(0L, {WINDOWS_PER_DOCUMENT - 1}L), i -> i * {last} div {WINDOWS_PER_DOCUMENT - 1}))"
+    windows = F.expr(f"transform({starts}, at -> substring(cast(text as binary), cast(at as int) + 1, {WINDOW}))")
+    rows = labelled.filter("lang is not null and trim(text) <> ''").select("lang", F.xxhash64("text").alias("order"), windows.alias("windows"))
+    order = F.col("order")
     chosen = (
         rows.withColumn("slot", F.pmod(order, F.lit(DOCUMENTS_PER_LANGUAGE)))
         .groupBy("lang", "slot")
-        .agg(F.min_by("text", F.struct(order, "text")).alias("text"))
+        .agg(F.min_by("windows", F.struct(order, "windows")).alias("windows"))
         .orderBy("lang", "slot")
         .collect()
     )
-    return train([r.text.encode() for r in chosen], [r.lang for r in chosen])
+    return train([bytes(w) for r in chosen for w in r.windows], [r.lang for r in chosen for _ in r.windows])
 
 
 def held_out():

@@ -13,6 +13,13 @@ def test_languages_of_documents_never_learned_from(spark, sf01):
     assert all(0 <= r.score <= 1 for r in known)
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    rows = [(lang, f"{i} " + "1234567890 " * 400 + words * 4000) for i in range(20) for lang, words in (("aa", "la le li "), ("bb", "tz sch k "))]
+    model = byte_language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    texts = spark.createDataFrame([("aa", "le li la le"), ("bb", "k tz sch k tz")], "lang string, text string")
+    assert all(r.lang == r.lang_pred and r.score > 0.8 for r in byte_language.predicted_languages(texts, model).collect())
+
+
 def test_language_training_follows_the_gradient():
     """The loss falls on two invented languages of different letters."""
     rng = np.random.default_rng(0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolog.llm.byte_language import UNKNOWN, fit, held_out, predicted_languages
-from radiolog.llm.decontamination import find_benchmark_passages
+from radiolog.llm.decontamination import WINDOW, find_benchmark_passages, words_of
 from radiolog.llm.key_filter import possible_matches, without
 from radiolog.llm.length_buckets import pack_by_length, token_count
 from radiolog.llm.personal_data import find_personal_data, redact
@@ -38,8 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = find_benchmark_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten consecutive words of a benchmark item. Shorter items,
+    which could be everyday phrases, drop nothing."""
+    items = read_corpus_table(spark, sf_dir, "benchmark").filter(F.size(words_of(F.col("text"))) >= WINDOW)
+    found = find_benchmark_passages(docs, items)
     leaks = stored(found.filter("n_hit > 0").select("text_hash").distinct())
     return without(docs.withColumn("text_hash", F.xxhash64("text")), "text_hash", leaks).select(*docs.columns)
 

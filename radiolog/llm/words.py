@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -26,16 +26,17 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
+#: Bytes of which one running sum is made. The tables of powers have one value for each.
+_STEP = 1 << 17
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(n, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+def _powers(base: np.uint64) -> np.ndarray:
+    steps = np.full(_STEP + 1, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_POWERS, _INVERSE_POWERS = _powers(_BASE), _powers(_INVERSE)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -85,12 +86,30 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     return first, last, np.searchsorted(first, offsets)
 
 
+def _running_sums(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The polynomial sum of all bytes before each of the ascending ``places``."""
+    out = np.zeros(len(places), dtype=np.uint64)
+    before, scale, done = np.zeros(1, dtype=np.uint64), np.ones(1, dtype=np.uint64), 0
+    for low in range(0, len(data), _STEP):
+        part = _LOWER[data[low : low + _STEP]].astype(np.uint64) + np.uint64(1)
+        sums = np.cumsum(part * _POWERS[: len(part)], dtype=np.uint64)
+        upto = np.searchsorted(places, low + len(part), side="right")
+        own = places[done:upto] - low
+        out[done:upto] = before + scale * np.where(own > 0, sums[own - 1], np.uint64(0))
+        before, scale, done = before + scale * sums[-1:], scale * _POWERS[_STEP:], upto
+    return out
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word after lower-casing A-Z."""
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """64-bit hash of each word after lower-casing A-Z. Apart from one value for each word,
+    working arrays are small however long the text is."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    blocks = np.full(starts[-1] // _STEP + 1, _INVERSE_POWERS[_STEP], dtype=np.uint64)
+    blocks[0] = 1
+    blocks = np.cumprod(blocks, dtype=np.uint64)
+    inverse = blocks[starts // _STEP] * _INVERSE_POWERS[starts % _STEP]
+    return mix((_running_sums(data, ends) - _running_sums(data, starts)) * inverse)
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,12 +17,17 @@ from radiolog.llm.personal_data import find_personal_data, redact
 from radiolog.llm.scratch import read_corpus_table, stored
 from radiolog.llm.shingle_join import near_duplicate_components
 
+#: Mean probability from which a predicted language replaces the one that a document has.
+CLEAR_LANGUAGE = 0.7
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (null, or no letter in them); name the language
-    of those that come without one."""
+    """Drop documents without a language (null, or no letter in them) and name the language
+    of the others. Where the prediction is not clear, a language that a document comes with
+    stays."""
     named = predicted_languages(docs, fit(docs.filter(~held_out())))
-    kept = named.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    clear = F.when(F.col("score") >= CLEAR_LANGUAGE, F.col("lang_pred"))
+    kept = named.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce(clear, "lang", "lang_pred"))
     return kept.select(*docs.columns)
 
 

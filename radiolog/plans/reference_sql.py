@@ -12,10 +12,12 @@ import datetime as dt
 
 from radiolog.functions.talkgroup import talkgroup_sql
 from radiolog.plans import calls as c
+from radiolog.plans import callsigns
 from radiolog.plans import exports as e
 from radiolog.plans import feed as f
 from radiolog.plans import patterns as p
 from radiolog.plans import registry as r
+from radiolog.streaming import polls
 
 _TG = talkgroup_sql("dest_group")
 _INT_RADIO = r.INT32_TEXT_SQL.format(c="radio_id")
@@ -272,3 +274,11 @@ def poll_resume_check() -> str:
 
 def repair_year_ahead_calls(as_of: str) -> str:
     return _sql(c.REPAIR_YEAR_AHEAD_CALLS_SQL, as_of=as_of)
+
+
+def callsign_typos() -> str:
+    return _sql(callsigns.CALLSIGN_TYPOS_SQL)
+
+
+def unanswered_polls(seconds: int = 30) -> str:
+    return _sql(polls.UNANSWERED_POLLS_SQL, seconds=int(seconds))

@@ -127,7 +127,8 @@ def registry_load_diff(spark: SparkSession, root: str, load_no: int) -> DataFram
 
 
 def retired_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Current registrations that the newest valid snapshot no longer lists."""
+    """Current registrations that the newest valid snapshot no longer lists; none without a
+    valid snapshot."""
     entries = registry_entries(spark, root)
     newest = reg.load_validity(entries).filter("valid").agg(F.max("load_no").alias("load_no"))
     listed = (
@@ -135,7 +136,7 @@ def retired_ids(spark: SparkSession, root: str) -> DataFrame:
         .select("radio_id")
         .filter(F.col("radio_id").isNotNull())
     )
-    users = views.current_users(id_history(spark, root))
+    users = views.current_users(id_history(spark, root)).join(F.broadcast(newest.filter("load_no is not null")))
     return users.join(listed, on="radio_id", how="left_anti").select("radio_id", "callsign", "updated_ts")
 
 
@@ -356,7 +357,8 @@ WITH {current_users}, {registry_rows}, {registry_rejects},
 newest AS (SELECT max(load_no) AS load_no FROM registry_entries
            WHERE load_no NOT IN (SELECT load_no FROM registry_rejects))
 SELECT radio_id, callsign, updated_ts FROM current_users
-WHERE radio_id NOT IN (SELECT radio_id FROM registry_rows
+WHERE (SELECT load_no FROM newest) IS NOT NULL
+  AND radio_id NOT IN (SELECT radio_id FROM registry_rows
                        WHERE load_no = (SELECT load_no FROM newest) AND radio_id IS NOT NULL)
 """
 

@@ -23,6 +23,7 @@ from radiolog.streaming.jobs import (
     stream_registry_loads,
     stream_talkgroup_activity,
 )
+from radiolog.streaming.polls import read_unanswered_polls, start_poll_watch, stream_unanswered_polls
 from radiolog.streaming.sources import read_stream
 
 __all__ = [
@@ -31,11 +32,13 @@ __all__ = [
     "read_active_calls",
     "read_running",
     "read_stream",
+    "read_unanswered_polls",
     "start_active_calls",
     "start_bridge_activity",
     "start_call_rejects",
     "start_ingest",
     "start_last_heard",
+    "start_poll_watch",
     "start_registry_loads",
     "start_talkgroup_activity",
     "stream_bridge_activity",
@@ -43,4 +46,5 @@ __all__ = [
     "stream_last_heard",
     "stream_registry_loads",
     "stream_talkgroup_activity",
+    "stream_unanswered_polls",
 ]

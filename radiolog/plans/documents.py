@@ -6,18 +6,16 @@ whole or, if anything in it is wrong, not at all.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radiolog import schemas, sources
 from radiolog.functions import parse_int32
 from radiolog.operators import registry as reg
+from radiolog.plans.registry import store_load_outcomes
 from radiolog.plans.tables import id_history
 from radiolog.sinks import checkpoint_dir, exists, publish_folder
 
@@ -27,53 +25,42 @@ DOCUMENT_HISTORY = T.StructType(
     + [T.StructField(c, T.StringType()) for c in schemas.USER_ATTRIBUTES]
     + [T.StructField("updated_ts", T.TimestampType())]
 )
-USERS_PER_BATCH = 20_000
 
 
-class _Number(str):
-    """A JSON number as it is written."""
-
-
-def _attribute(value, optional: bool) -> str | None:
-    """A JSON value as text. Optional attributes are missing when empty, false or the number 0."""
-    if value is None or optional and (value is False or value == "" or isinstance(value, _Number) and float(value) == 0):
-        return None
-    return str(value) if isinstance(value, str) else json.dumps(value)
-
-
-def listed_users(document: str | None) -> list[dict] | None:
-    """The entries of a registry document; None if it is not an object with a ``users``
-    array of objects."""
-    try:
-        content = json.loads(document or "", parse_int=_Number, parse_float=_Number)
-    except (ValueError, RecursionError):
-        return None
-    users = content.get("users") if isinstance(content, dict) else None
-    return users if isinstance(users, list) and all(isinstance(u, dict) for u in users) else None
+def _attribute(name: str) -> Column:
+    """A user's attribute as text, numbers and others as JSON prints them. Optional attributes
+    are missing when empty, false or the number 0."""
+    value = F.try_variant_get("user", f"$.{name}", "variant")
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.try_variant_get("user", f"$.{name}", "string")).when(kind != "VOID", F.to_json(value))
+    if name not in schemas.OPTIONAL_ATTRIBUTES:
+        return text
+    missing = (text == "") | ((kind == "BOOLEAN") & (text == "false")) | (~kind.isin("STRING", "BOOLEAN") & (text.try_cast("double") == 0))
+    return F.when(~F.coalesce(missing, F.lit(False)), text)
 
 
 def document_entries(documents: DataFrame) -> DataFrame:
     """One row for each user that ``documents`` list, all values as text, with its place in
     the list; a document that cannot be read, or lists nobody, has one row without a
-    place, and ``readable`` tells which."""
-    fields = ["radio_id", *schemas.USER_ATTRIBUTES]
-    arrow = pa.schema([("doc_id", pa.int64()), ("readable", pa.bool_()), ("pos", pa.int64())] + [(c, pa.string()) for c in fields])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, document in zip(batch.column(0), batch.column(1)):
-                users = listed_users(document.as_py())
-                rows = [
-                    {"doc_id": doc_id.as_py(), "readable": True, "pos": pos}
-                    | {c: _attribute(user.get(c), c in schemas.OPTIONAL_ATTRIBUTES) for c in fields}
-                    for pos, user in enumerate(users or [])
-                ] or [{"doc_id": doc_id.as_py(), "readable": users is not None}]
-                for start in range(0, len(rows), USERS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(rows[start : start + USERS_PER_BATCH], schema=arrow)
-
-    text = ", ".join(f"{c} string" for c in fields)
-    entries = documents.select("doc_id", "document").mapInArrow(run, f"doc_id long, readable boolean, pos long, {text}")
-    return entries.join(documents.select("doc_id", "delivered_at"), "doc_id")
+    place, and ``readable`` tells which.
+
+    A document is readable if it is one JSON object with an array ``users``, all of objects.
+    Half of a surrogate pair, which no text can hold, becomes a question mark.
+    """
+    # Parsing ends with the first value, so the document is put into a list, which also has
+    # to end as it should.
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "document", F.lit(', "end"]'))), "$", "array<variant>")
+    users = F.when(F.size(parsed) == 2, F.try_variant_get(F.get(parsed, 0), "$.users", "array<variant>"))
+    listed = documents.select("doc_id", "delivered_at", users.alias("users"))
+    listed = listed.select("doc_id", "delivered_at", F.col("users").isNotNull().alias("readable"), F.posexplode_outer("users").alias("pos", "user"))
+    is_object = F.coalesce(F.schema_of_variant("user").startswith("OBJECT"), F.col("pos").isNull())
+    return listed.select(
+        "doc_id",
+        "delivered_at",
+        (F.col("readable") & is_object).alias("readable"),
+        F.col("pos").cast("long").alias("pos"),
+        *[_attribute(c).alias(c) for c in ("radio_id", *schemas.USER_ATTRIBUTES)],
+    )
 
 
 def document_outcomes(entries: DataFrame, added: DataFrame) -> DataFrame:
@@ -98,7 +85,10 @@ def added_by_documents(entries: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _entries(spark: SparkSession, root: str) -> DataFrame:
-    return document_entries(sources.read_table(spark, sources.table_path(root, "registry_documents"), schemas.REGISTRY_DOCUMENTS))
+    """Entries of all documents, stored so that each document is parsed once."""
+    checkpoint_dir(spark)
+    documents = sources.read_table(spark, sources.table_path(root, "registry_documents"), schemas.REGISTRY_DOCUMENTS)
+    return document_entries(documents).checkpoint(eager=True)
 
 
 def load_registry_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -106,13 +96,15 @@ def load_registry_documents(spark: SparkSession, root: str, target: str | None =
 
     Each document's rows appear under ``target`` as one folder ``doc_id=<n>`` in a single
     rename, in order of delivery. A run that stopped on the way is completed by the next,
-    and loading a document again adds nothing."""
+    and loading a document again adds nothing. What became of each document is kept beside
+    the table (:func:`radiolog.plans.registry.read_load_outcomes`)."""
     target = (target or f"{sources.work_root(spark)}/document_history").rstrip("/")
     attributes = ["radio_id", *schemas.USER_ATTRIBUTES]
     stored = sources.read_table(spark, target, DOCUMENT_HISTORY).select(*attributes)
     checkpoint_dir(spark)
     history = id_history(spark, root).select(*attributes).unionByName(stored)
-    added = added_by_documents(_entries(spark, root), history).checkpoint(eager=True)
+    entries = _entries(spark, root)
+    added = added_by_documents(entries, history).checkpoint(eager=True)
     order = added.groupBy("doc_id").agg(F.min("updated_ts").alias("at")).orderBy("at", "doc_id")
     staging = f"{target}/_staging-{uuid.uuid4().hex}"
     added.hint("rebalance", "doc_id").write.partitionBy("doc_id").parquet(staging)
@@ -120,6 +112,7 @@ def load_registry_documents(spark: SparkSession, root: str, target: str | None =
         folder = f"doc_id={row['doc_id']}"
         if exists(spark, f"{target}/{folder}") or not publish_folder(spark, f"{staging}/{folder}", f"{target}/{folder}"):
             raise FileExistsError(f"{target}/{folder} was written by another load")
+    store_load_outcomes(document_outcomes(entries, added), target)
     return added
 
 

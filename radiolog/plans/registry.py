@@ -13,7 +13,7 @@ from radiolog.operators import registry as reg
 from radiolog.operators import views
 from radiolog.plans import params
 from radiolog.plans.tables import call_log, id_history, registry_entries
-from radiolog.sinks import checkpoint_dir, exists, publish_folder
+from radiolog.sinks import checkpoint_dir, exists, publish_folder, publish_version
 
 
 def current_users(spark: SparkSession, root: str) -> DataFrame:
@@ -130,14 +130,12 @@ def retired_ids(spark: SparkSession, root: str) -> DataFrame:
     """Current registrations that the newest valid snapshot no longer lists; none without a
     valid snapshot."""
     entries = registry_entries(spark, root)
-    newest = reg.load_validity(entries).filter("valid").agg(F.max("load_no").alias("load_no"))
-    listed = (
-        reg.registry_rows(entries.join(newest, on="load_no", how="left_semi"))
-        .select("radio_id")
-        .filter(F.col("radio_id").isNotNull())
-    )
-    users = views.current_users(id_history(spark, root)).join(F.broadcast(newest.filter("load_no is not null")))
-    return users.join(listed, on="radio_id", how="left_anti").select("radio_id", "callsign", "updated_ts")
+    users = views.current_users(id_history(spark, root)).select("radio_id", "callsign", "updated_ts")
+    newest = reg.load_validity(entries).filter("valid").agg(F.max("load_no")).first()[0]
+    if newest is None:
+        return users.limit(0)
+    listed = reg.registry_rows(entries.filter(F.col("load_no") == newest)).select("radio_id").filter("radio_id is not null")
+    return users.join(listed, on="radio_id", how="left_anti")
 
 
 def _valid_rows(entries: DataFrame) -> DataFrame:
@@ -159,10 +157,12 @@ def replay_registry_rows(spark: SparkSession, root: str) -> DataFrame:
 def load_registry_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered load: entries, validity and history rows added by the replay."""
     entries = registry_entries(spark, root)
-    added = reg.added_versions(_valid_rows(entries), id_history(spark, root)).groupBy("load_no").agg(
-        F.count(F.lit(1)).alias("n_added")
-    )
-    counts = reg.load_validity(entries).join(added, on="load_no", how="left")
+    return _load_counts(entries, reg.added_versions(_valid_rows(entries), id_history(spark, root)))
+
+
+def _load_counts(entries: DataFrame, added: DataFrame) -> DataFrame:
+    n_added = added.groupBy("load_no").agg(F.count(F.lit(1)).alias("n_added"))
+    counts = reg.load_validity(entries).join(n_added, on="load_no", how="left")
     return counts.select("load_no", "n_entries", "valid", F.coalesce("n_added", F.lit(0)).cast("long").alias("n_added"))
 
 
@@ -175,6 +175,7 @@ def append_registry_loads(
     valid load not yet in ``target`` is validated, then written to a staging
     folder and published as its ``load_no=<n>`` partition in one rename, so a load
     is stored whole or not at all, and a rerun skips loads already published.
+    What became of each load is kept beside the table (:func:`read_load_outcomes`).
     Returns the rows added by this call.
     """
     stored = sources.read_id_history(spark, target)
@@ -191,9 +192,22 @@ def append_registry_loads(
     for n in loads:
         if not publish_folder(spark, f"{staging}/load_no={n}", f"{target.rstrip('/')}/load_no={n}"):
             raise FileExistsError(f"load {n} was published to {target} by another writer")
+    store_load_outcomes(_load_counts(pending, added), target)
     return added
 
 
+def store_load_outcomes(outcomes: DataFrame, target: str) -> None:
+    """Keep what a run did with each of its loads beside the history table ``target``."""
+    publish_version(outcomes.sparkSession, f"{target.rstrip('/')}_outcomes", outcomes.write.parquet)
+
+
+def read_load_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """What each run did with the snapshots it was given: entries processed, whether they were
+    accepted, and rows added to the history table ``target``. ``version`` names the run and
+    begins with its time."""
+    return spark.read.parquet(f"{target.rstrip('/')}_outcomes")
+
+
 def load_registry(spark: SparkSession, root: str, load_no: int, target: str | None = None) -> DataFrame:
     """Load one snapshot into the history, all or nothing, and return the rows added.
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from radiolog import schemas, streaming
-from radiolog.plans import calls, exports, feed, patterns, refresh, registry
+from radiolog.plans import audience, calls, callsigns, exports, feed, network, patterns, refresh, registry, signals
 
 A = "2024-12-31 00:00:00"
 
@@ -38,6 +38,12 @@ JOBS = {
     "talkgroup_conversations": patterns.talkgroup_conversations,
     "site_outages": lambda s, d: patterns.site_outages(s, d, as_of=A),
     "radio_id_conflicts": patterns.radio_id_conflicts,
+    "callsign_typos": callsigns.callsign_typos,
+    "talkgroup_audience_change": lambda s, d: audience.talkgroup_audience_change(s, d, (A[:10], A[:10]), (A[:10], A[:10])),
+    "site_signal_periods": signals.site_signal_periods,
+    "central_stations": network.central_stations,
+    "roaming_routes": network.roaming_routes,
+    "stream_unanswered_polls": streaming.stream_unanswered_polls,
     "poll_resume_check": feed.poll_resume_check,
     "repair_year_ahead_calls": lambda s, d: calls.repair_year_ahead_calls(s, d, as_of=A),
     "refresh_contact_lists": refresh.refresh_contact_lists,

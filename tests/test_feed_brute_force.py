@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from radiolog import schemas, streaming
 from radiolog.plans import feed
 from tests import feed_reference as ref
 from tests.compare import diff, rows_of_spark
@@ -90,8 +91,7 @@ def test_feed_gaps(spark, case):
     assert diff(rows_of_spark(feed.feed_gaps(spark, root)), _norm(want)) is None
 
 
-def test_active_calls(spark, case):
-    root, _, (_, _, accepted) = case
+def _active(accepted):
     newest = {}
     for f, _, acts, _ in accepted:
         key = (f["fetched_at"], acts)
@@ -103,7 +103,29 @@ def test_active_calls(spark, case):
         for pos, rec in enumerate(acts):
             p = rec.split(ref.VT)
             want.append((b, pos, fetched, ref.call_time(p[0], fetched), p[3], ref.dmr_id(p[3]), p[4]))
-    assert diff(rows_of_spark(feed.active_calls(spark, root)), _norm(want)) is None
+    return _norm(want)
+
+
+def test_active_calls(spark, case):
+    root, _, (_, _, accepted) = case
+    assert diff(rows_of_spark(feed.active_calls(spark, root)), _active(accepted)) is None
+
+
+def test_active_calls_of_busy_idle_and_rejected_frames(spark, case, tmp_path):
+    """The captured frames without idle ones, so that each ends with calls in progress; then
+    one bridge sends a frame without an end, and another falls idle."""
+    _, frames, _ = case
+    busy = [f for f in frames if ref.IDLE not in f["body"]]
+    bridges = sorted({f["cbridge"] for f in busy})
+    later = max(f["fetched_at"] for f in frames) + dt.timedelta(seconds=5)
+    frames = busy + [{"cbridge": bridges[0], "fetched_at": later, "body": "garbage"}]
+    for name, extra in (("busy", []), ("idle", [{"cbridge": bridges[-1], "fetched_at": later, "body": f"{ref.IDLE}{ref.BS}7"}])):
+        root = f"{tmp_path}/{name}"
+        spark.createDataFrame(frames + extra, schemas.FRAMES).repartition(3).write.parquet(f"{root}/frames.parquet")
+        want = _active(ref.decode(frames + extra)[2])
+        assert {r[0] for r in want} == set(bridges[: len(bridges) - len(extra)])
+        assert diff(rows_of_spark(feed.active_calls(spark, root)), want) is None
+        assert diff(rows_of_spark(streaming.active_calls_stream(spark, root, max_files_per_trigger=1)), want) is None
 
 
 def test_redelivered_stored_calls(spark, case):

@@ -254,3 +254,13 @@ def test_worked_examples_on_the_small_network(spark, small_root, tmp_path):
     changed = registry.changed_id_history(spark, root, as_of=as_of).collect()
     assert [r.radio_id for r in changed] == [3100002, 3100002]
     assert [r.remarks for r in changed] == [None, "mobile"]
+
+
+def test_nobody_is_retired_without_a_valid_snapshot(spark, sf01, tmp_path):
+    history = spark.read.parquet(f"{sf01}/id_history.parquet")
+    entries = spark.read.parquet(f"{sf01}/registry_entries.parquet")
+    for name, loads, retired in (("none", [], False), ("invalid", [5], False), ("newest", [4, 5, 6], True)):
+        history.write.parquet(f"{tmp_path}/{name}/id_history.parquet")
+        entries.filter(entries.load_no.isin(loads)).write.parquet(f"{tmp_path}/{name}/registry_entries.parquet")
+        found = rows_of_spark(registry.retired_ids(spark, f"{tmp_path}/{name}"))
+        assert bool(found) == retired

@@ -6,7 +6,10 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from radiolog.plans import documents
+from radiolog.plans.registry import read_load_outcomes
 from radiolog.schemas import USER_ATTRIBUTES
 
 
@@ -45,12 +48,30 @@ def test_documents_add_each_version_once_and_only_whole(spark, tmp_path):
     assert documents.load_registry_documents(spark, root, target).count() == 0
     assert spark.read.parquet(target).count() == 3
     outcomes = {r["doc_id"]: (r["n_entries"], r["accepted"], r["n_added"]) for r in documents.registry_document_outcomes(spark, root).collect()}
+    runs = read_load_outcomes(spark, target)
+    first = runs.filter(F.col("version") == runs.agg(F.min("version")).first()[0])
+    assert {r["doc_id"]: (r["n_entries"], r["accepted"], r["n_added"]) for r in first.collect()} == outcomes
+    assert runs.count() == 2 * len(texts)
     assert outcomes == {
-        0: (3, True, 2), 1: (2, False, 0), 2: (1, False, 0), 3: (0, False, 0), 4: (0, False, 0),
+        0: (3, True, 2), 1: (2, False, 0), 2: (1, False, 0), 3: (0, False, 0), 4: (2, False, 0),
         5: (0, False, 0), 6: (0, False, 0), 7: (0, True, 0), 8: (3, True, 1),
     }
 
 
+def test_odd_characters_and_values_concern_only_their_document(spark, tmp_path):
+    # Invented texts: half a surrogate pair, a number too long for any type, nested values.
+    texts = [
+        r'{"users": [{"radio_id": 1, "callsign": "AA1A", "name": "cut \ud83d"}]}',
+        r'{"users": [{"radio_id": 2, "callsign": "BB2B", "name": "Z\u00fc \ud83d\ude42", "city": 0.0, "state": 7, "remarks": {"a": [1]}}]}',
+        '{"users": [{"radio_id": 1%s, "callsign": "CC3C"}]}' % ("0" * 400),
+        '{"users": [{"radio_id": 4, "callsign": "DD4D"}]} {}',
+        "[" * 100_000,
+    ]
+    rows = documents.load_registry_documents(spark, _root(tmp_path, texts)).collect()
+    got = sorted((r["radio_id"], r["name"], r["city"], r["state"], r["remarks"]) for r in rows)
+    assert got == [(1, "cut ?", None, None, None), (2, "Zü \U0001f642", None, "7", '{"a":[1]}')]
+
+
 def test_load_completes_after_a_stop(spark, tmp_path):
     users = [{"radio_id": i, "callsign": f"AB{i}"} for i in (1, 2)]
     root = _root(tmp_path, [json.dumps({"users": users[:1]})])

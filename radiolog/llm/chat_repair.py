@@ -124,13 +124,19 @@ def _turn(role, text):
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text)
 
 
+def _plain(text):
+    """A text in which the template's marks are no marks any more."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1|>")
+
+
 def repaired_turns(conversations: DataFrame) -> DataFrame:
     """Repair ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns a row for each turn: its place ``at`` in the order of all rows, the repaired
     ``role``, the empty turn ``inserted`` before it, whether it is ``merged`` into the turn
     before, the ``cost`` (with that of empty turns added at the end), and ``rendered``, its piece of the chat template. The pieces of a
-    conversation joined in the order of ``at`` are the whole rendered conversation.
+    conversation joined in the order of ``at`` are the whole rendered conversation. Marks of
+    the template inside a text get a space, as in ``< |im_end|>``, so no text makes a turn.
 
     Turns are ordered by ``turn``, then role and text; rows that repeat all four count once.
     Unknown and null roles take the cheapest role that fits, null texts are empty, turns
@@ -141,7 +147,7 @@ def repaired_turns(conversations: DataFrame) -> DataFrame:
     role = F.lower(F.trim("role"))
     code = F.coalesce(F.create_map(*[F.lit(x) for pair in _CODES.items() for x in pair])[role], F.lit(0))
     rows = conversations.select(
-        F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", F.coalesce("text", F.lit("")).alias("text")
+        F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", _plain(F.coalesce("text", F.lit(""))).alias("text")
     )
     rows = rows.distinct().withColumn("conv_key", F.coalesce("conv_id", F.lit(-(2**63)))).withColumn("code", code)
     # Range partitions deal even one huge conversation to many tasks, in order.

@@ -48,6 +48,9 @@ SPEAKING_FOR = {
     "secret": r"(?i)\b(token|secret|password|passwd|api_?key|key|bearer|credential)\b",
 }
 SPEAKING_AGAINST = r"(?i)\b(version|release|isbn|issn|doi|page|section|commit|checksum|sha1|sha256|md5|order no)\b[^\n]{0,12}$"
+#: A run that letters and digits make without a break. Keys have one, unlike the paths of web
+#: addresses and files, which are made of words and numbers.
+UNBROKEN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{12,}"
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 _FEATURES = ("exact shape", "separators inside", "assigned or quoted", "long", "digits only")
 
@@ -128,7 +131,7 @@ def candidates(text: Column) -> Column:
         if kind in NEEDED:
             return F.when(F.contains(text, F.lit(NEEDED[kind])), spans_of(text, PATTERNS[kind])).otherwise(F.array().cast(_SPAN))
         if kind == "secret":
-            return F.filter(spans_of(text, PATTERNS[kind]), lambda x: x.value.rlike("[0-9]") & x.value.rlike("[A-Za-z]"))
+            return F.filter(spans_of(text, PATTERNS[kind]), lambda x: x.value.rlike(UNBROKEN))
         return spans_of(text, PATTERNS[kind])
 
     return F.concat(*[F.transform(spans(kind), judge(kind, i)) for i, kind in enumerate(PATTERNS)])
@@ -231,7 +234,7 @@ def redact(found: DataFrame) -> DataFrame:
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in the documents of a data root: counts and a checksum of the spans
-    with an exact shape, and the list of all spans."""
+    with an exact shape, the list of all spans, and how many of them are secrets."""
     found = find_personal_data(read_corpus_table(spark, root, "documents").select("doc_id", "text"))
 
     def listed(spans: Column) -> Column:
@@ -246,4 +249,5 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         *[count(kind) for kind in EXACT],
         F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("pii")).alias("spans"),
+        F.size(F.filter("pii", lambda x: x.kind == "secret")).cast("long").alias("n_secret"),
     )

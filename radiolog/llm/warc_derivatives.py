@@ -18,9 +18,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b[^>]*>.*?</\1\s*>|<!--.*?-->", re.I | re.S)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
+_HIDDEN = re.compile(r"<(?:(script|style|noscript|template|head)\b|!--)", re.I)
+_TITLE = re.compile(r"<(title)\b", re.I)
+_LANGUAGE = re.compile(r"""<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
 SCHEMA = (
@@ -111,9 +111,41 @@ def http_response(block: bytes) -> tuple[str, dict[str, str], bytes, str | None,
         return status, headers, payload, body.decode("utf-8", "replace"), problem
 
 
+def _elements(page: str, opening: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
+    """Elements that begin as given, and comments: where each starts, and where its content
+    starts and ends, and its end. Elements inside others are passed over, and so are those
+    without an end: once an end is missing, it is not looked for again, so damaged pages take
+    no longer than others."""
+    at, endless = 0, set()
+    while found := opening.search(page, at):
+        name = (found[1] or "").lower()
+        at = found.end()
+        start = page.find(">", at) + 1 if name else at
+        if not start:
+            return
+        if name not in endless:
+            end = re.compile(rf"</{name}\s*>" if name else "-->", re.I).search(page, start)
+            if end:
+                yield found.start(), start, end.start(), end.end()
+                at = end.end()
+            else:
+                endless.add(name)
+
+
+def _replaced(pattern: re.Pattern, new: str, page: str) -> str:
+    """``page`` with all tags of a pattern replaced. No tag ends after the last bracket, so the
+    text behind it is not searched."""
+    last = page.rfind(">") + 1
+    return pattern.sub(new, page[:last]) + page[last:]
+
+
 def page_text(page: str) -> str:
     """Visible text of an HTML page: one line for each block, entities resolved."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    shown, at = [], 0
+    for start, _, _, end in _elements(page, _HIDDEN):
+        shown += page[at:start], " "
+        at = end
+    text = html.unescape(_replaced(_TAG, "", _replaced(_BREAK, "\n", "".join(shown) + page[at:])))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
@@ -130,11 +162,12 @@ def derive(record: bytes | None) -> list[dict]:
     source = headers.get("warc-record-id") or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest(record))}>"
     is_page = "html" in sent.get("content-type", "html").lower()
     text = page_text(page) if is_page and page is not None else page
-    title, language = _TITLE.search(page or ""), _LANGUAGE.search(page or "")
+    title = next((page[a:b] for _, a, b, _ in _elements(page or "", _TITLE)), None)
+    language = _LANGUAGE.search(page or "")
     facts = {
         "source-status": status,
         **{f"source-{k}": v for k, v in sent.items()},
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
+        "title": " ".join(html.unescape(title).split()) if title is not None else None,
         "language": language[1] if language else None,
         "text-length": None if text is None else str(len(text)),
     }

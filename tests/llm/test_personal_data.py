@@ -70,3 +70,18 @@ def test_redaction_and_edges(spark):
     got = {r.doc_id: r.text for r in redact(find_personal_data(df)).collect()}
     assert got == {1: "write to é[EMAIL] or [PHONE], thanks", 2: rows[1][1], 3: None, 4: "", 5: "[IP]", 6: 'token = "[SECRET]" end'}
     assert find_personal_data(df.limit(0)).collect() == []
+
+
+def test_addresses_and_paths_are_no_secrets(spark):
+    # Addresses, paths and keys are made up for the test.
+    plain = [
+        "see https://news.example.com/2024/12/31/city-council-approves-the-budget-of-2025 today",
+        "https://shop.example.com/products/garden-chairs/folding-chair-blue-180x60/reviews?page=2",
+        "open data/exports/2024-12-31/call_log_2024_12_31_part_00017 first",
+        "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa and 1234-5678-1234-5678-1234-5678-1234-5678-99",
+    ]
+    keys = ['token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"', "api_key: sk-proj-9aX2bQ7rT5uW8yZ1cD4fG6hJ3kL0mN2p", "https://hooks.example.com/services/T0AB12CD/B9ZX87WV/aB3dE5fG7hI9jK1lM3nO5pQ7"]
+    df = spark.createDataFrame(list(enumerate(plain + keys * 20)), "doc_id long, text string")
+    got = {r.doc_id: [x.kind for x in r.pii] for r in find_personal_data(df).collect()}
+    assert all("secret" not in got[i] for i in range(len(plain)))
+    assert all("secret" in got[i] for i in range(len(plain), len(got)))

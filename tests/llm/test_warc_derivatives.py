@@ -1,7 +1,9 @@
 import base64
 import gzip
 import hashlib
+import time
 
+from radiolog.llm.warc_derivatives import derive as derive_record
 from radiolog.llm.warc_derivatives import derived_records, page_text, read_record, write_record
 
 PAGE = (
@@ -70,3 +72,17 @@ def test_odd_records(spark):
     assert derive(spark, []) == []
     long = "<p>" + "<" * 100_000 + "a b " * 100_000 + "</p>"
     assert len(derive(spark, [response(long.encode())])) == 2
+
+
+def test_damaged_pages_take_no_longer_than_others():
+    # pages of elements, comments and tags without an end, made up for this test
+    began = time.monotonic()
+    for piece in ("<style>", "<!--", "<title>x", "<p ", "<script", "<html a ", "<style>a</style ", "<b>", "<b <p>", "&amp", "</head>"):
+        page = piece * (1_000_000 // len(piece))
+        assert len(derive_record(response(page.encode()))) == 2
+    assert time.monotonic() - began < 60
+
+
+def test_hidden_elements():
+    page = "a<style>b<style>c</style>d<script x>e<!--f</SCRIPT >g-->h<!--i<script>j</script>k-->l<head>m</heading>n"
+    assert page_text(page) == "a d g-->h lmn"

@@ -237,10 +237,14 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     apart = spread.join(apart.filter("low < high").select("gram", F.col("main.own").alias("main")), "gram")
     apart = stored(apart)
     other = apart.filter("own <> main").select("gram", *[F.col(c).alias(f"{c}_b") for c in ("at", "n_shingles", "class_id", "own")])
-    rest = apart.join(other, "gram").filter(
-        (F.col("own") != F.col("own_b"))
-        & ((F.col("own") == F.col("main")) | (F.col("class_id") < F.col("class_id_b")))
-        & _may_link(percent, "n_shingles", "at", "n_shingles_b", "at_b")
+    # Sizes and positions that may link are found first. An n-gram that very many documents
+    # have, such as one of a common template, has few of them, and mostly none that fit.
+    places = apart.select("gram", "n_shingles", "at").distinct()
+    fitting = places.join(other.select("gram", "n_shingles_b", "at_b").distinct(), "gram").filter(
+        _may_link(percent, "n_shingles", "at", "n_shingles_b", "at_b")
+    )
+    rest = apart.join(fitting, ["gram", "n_shingles", "at"]).join(other, ["gram", "n_shingles_b", "at_b"]).filter(
+        (F.col("own") != F.col("own_b")) & ((F.col("own") == F.col("main")) | (F.col("class_id") < F.col("class_id_b")))
     )
     rest = rest.select(F.least("class_id", "class_id_b").alias("a"), F.greatest("class_id", "class_id_b").alias("b")).distinct()
     more = _linked(documents, docs, rest.join(pairs.distinct(), ["a", "b"], "left_anti"), words, percent)

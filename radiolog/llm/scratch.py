@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -52,6 +53,24 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows of texts or vectors that are handed to Python at once.
+BATCH_ROWS = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand at most ``BATCH_ROWS`` rows to Python at once. Spark's usual number suits narrow
+    rows; as many long texts would fill the memory of both sides, which keep it for later."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store the (narrow) result of an operator and remove the intermediate tables that it
     stored on the way, so that a pipeline does not pile them up."""
@@ -61,10 +80,11 @@ def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
         folders: list[str] = []
         before = _own_folders.set(folders)
         try:
-            result = operator(*args, **named)
-            _own_folders.reset(before)
-            before = None
-            return stored(result)
+            with small_batches(SparkSession.active()):
+                result = operator(*args, **named)
+                _own_folders.reset(before)
+                before = None
+                return stored(result)
         finally:
             if before is not None:
                 _own_folders.reset(before)

@@ -14,7 +14,7 @@ from radiolog.llm.decontamination import WINDOW, find_benchmark_passages, words_
 from radiolog.llm.key_filter import possible_matches, without
 from radiolog.llm.length_buckets import pack_by_length, token_count
 from radiolog.llm.personal_data import find_personal_data, redact
-from radiolog.llm.scratch import read_corpus_table, stored
+from radiolog.llm.scratch import read_corpus_table, small_batches, stored
 from radiolog.llm.shingle_join import near_duplicate_components
 
 #: Mean probability from which a predicted language replaces the one that a document has.
@@ -25,7 +25,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop documents without a language (null, or no letter in them) and name the language
     of the others. Where the prediction is not clear, a language that a document comes with
     stays."""
-    named = predicted_languages(docs, fit(docs.filter(~held_out())))
+    with small_batches(spark):
+        named = stored(predicted_languages(docs, fit(docs.filter(~held_out()))))
     clear = F.when(F.col("score") >= CLEAR_LANGUAGE, F.col("lang_pred"))
     kept = named.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce(clear, "lang", "lang_pred"))
     return kept.select(*docs.columns)

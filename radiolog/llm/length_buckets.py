@@ -18,7 +18,8 @@ BATCH_TOKENS = 65_536
 #: Rows that one task numbers at a time.
 SHARD_ROWS = 10_000
 #: Lengths up to 256 are told apart exactly, longer ones in 128 steps for each doubling,
-#: so a histogram has some 3,000 lines for any corpus.
+#: so a histogram has some 3,000 lines for any corpus. A bucket may end with any line, at the
+#: longest document in it.
 _STEPS = 128
 
 
@@ -71,8 +72,10 @@ def pack_by_length(documents: DataFrame, buckets: int = BUCKETS, batch_tokens: i
     """
     documents = documents.drop("bucket_tokens", "batch", "slot")
     documents = stored(documents.withColumn("n_tokens", F.coalesce(F.col("n_tokens").cast("long"), F.lit(0))))
-    lines = documents.groupBy(_rounded_up(F.col("n_tokens")).alias("length")).agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens")).collect()
-    lengths = optimal_buckets([(r.length, r.n, r.tokens) for r in lines], buckets)
+    lines = documents.groupBy(_rounded_up(F.col("n_tokens")).alias("length")).agg(
+        F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"), F.max("n_tokens").alias("longest")
+    ).collect()
+    lengths = optimal_buckets([(max(r.longest, 1), r.n, r.tokens) for r in lines], buckets)
     shards = max(1, sum(r.n for r in lines) // SHARD_ROWS)
     ends = F.array(*[F.lit(x).cast("long") for x in lengths]).cast("array<long>")
     dealt = documents.withColumn("bucket_tokens", F.filter(ends, lambda x: x >= F.col("n_tokens"))[0])

@@ -26,6 +26,7 @@ def check(rows, batch_tokens, buckets):
         assert r.n_tokens <= r.bucket_tokens
         batches[r.bucket_tokens, r.batch].append(r.slot)
     assert len({b for b, _ in batches}) <= buckets
+    assert all(bucket == max(1, *(r.n_tokens for r in rows if r.bucket_tokens == bucket)) for bucket in {b for b, _ in batches})
     last = {b: max(k for c, k in batches if c == b) for b, _ in batches}
     for (bucket, batch), slots in batches.items():
         room = max(1, batch_tokens // bucket)

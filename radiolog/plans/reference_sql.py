@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from radiolog.functions.talkgroup import talkgroup_sql
+from radiolog.plans import attribution
 from radiolog.plans import calls as c
 from radiolog.plans import callsigns
 from radiolog.plans import exports as e
@@ -276,6 +277,10 @@ def repair_year_ahead_calls(as_of: str) -> str:
     return _sql(c.REPAIR_YEAR_AHEAD_CALLS_SQL, as_of=as_of)
 
 
+def operator_activity_monthly() -> str:
+    return _sql(attribution.OPERATOR_ACTIVITY_MONTHLY_SQL)
+
+
 def callsign_typos() -> str:
     return _sql(callsigns.CALLSIGN_TYPOS_SQL)
 

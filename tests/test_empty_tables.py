@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from radiolog import schemas, streaming
-from radiolog.plans import audience, calls, callsigns, exports, feed, network, patterns, refresh, registry, signals
+from radiolog.plans import attribution, audience, calls, callsigns, exports, feed, losses, network, patterns, refresh, registry, signals
 
 A = "2024-12-31 00:00:00"
 
@@ -39,6 +39,8 @@ JOBS = {
     "site_outages": lambda s, d: patterns.site_outages(s, d, as_of=A),
     "radio_id_conflicts": patterns.radio_id_conflicts,
     "callsign_typos": callsigns.callsign_typos,
+    "lost_calls": losses.lost_calls,
+    "operator_activity_monthly": attribution.operator_activity_monthly,
     "talkgroup_audience_change": lambda s, d: audience.talkgroup_audience_change(s, d, (A[:10], A[:10]), (A[:10], A[:10])),
     "site_signal_periods": signals.site_signal_periods,
     "central_stations": network.central_stations,

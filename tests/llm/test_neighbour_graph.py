@@ -40,8 +40,7 @@ def test_groups_of_copies_and_odd_vectors(spark):
     df = spark.createDataFrame([(i, x, "extra") for i, x in rows], "vec_id long, embedding array<double>, near string")
     got, expected = as_dict(near_duplicate_vectors(df)), brute_force(rows)
     assert got.keys() == expected.keys()
-    assert sum(got[i] == expected[i] for i in got) >= 0.97 * len(got)
-    assert all(got[i][0] <= expected[i][0] for i in got)
+    assert got == expected
 
 
 def test_links_between_groups_of_copies(spark):
@@ -68,6 +67,19 @@ def test_few_links_in_a_large_table(spark):
     assert {i: v for i, v in got.items() if v[0]} == {k: (1, k - k % 2) for k in range(120)}
 
 
+def test_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(6_000, 32)) / np.sqrt(32) + 1.8 * np.eye(32)[0]  # mean cosine about 0.76
+    for first in range(0, 600, 6):
+        x[first + 1 : first + 6] = x[first] + rng.normal(size=(5, 32)) * 0.05
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = as_dict(near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
+    assert sum(got[i][0] for i in got) >= 0.98 * links.sum() > 0
+    assert all(got[i][0] <= links[i] for i in got)
+
+
 def test_tables(spark, odd):
     rows = {(r.vec_id, tuple(r.embedding) if r.embedding else None) for r in spark.read.parquet(f"{odd}/embeddings.parquet").collect()}
     assert as_dict(near_duplicate_embeddings(spark, odd)).keys() == {i for i, _ in rows}

@@ -65,14 +65,6 @@ def accepted_frames(split: DataFrame) -> DataFrame:
     return split.filter(F.col("has_separator") & ~F.col("short"))
 
 
-def frame_rejects(split: DataFrame) -> DataFrame:
-    """Frame rows rejected whole, with reason ``no_separator`` or ``short_record``."""
-    reason = F.when(~F.col("has_separator"), F.lit("no_separator")).when(F.col("short"), F.lit("short_record"))
-    return split.filter(reason.isNotNull()).select(
-        "cbridge", "fetched_at", F.lit(None).cast("int").alias("pos"), reason.alias("reason"), F.col("body").alias("raw")
-    )
-
-
 def _explode(split: DataFrame, which: tuple[str, ...]) -> DataFrame:
     """One row per record. The generator already splits each record into its
     fields, so filters placed later (and pushed down by the optimizer) read
@@ -143,13 +135,25 @@ def finished_calls(split: DataFrame) -> DataFrame:
     return records(accepted_frames(split), ("done",)).withColumn("reason", reject_reason())
 
 
+def rejects(split: DataFrame) -> DataFrame:
+    """Frame rows rejected whole (``no_separator`` or ``short_record``, with the body) and
+    rejected finished calls of the others, in one pass over the frames."""
+    whole = F.when(~F.col("has_separator"), F.lit("no_separator")).when(F.col("short"), F.lit("short_record"))
+    no_pos, no_fields = F.lit(None).cast("int"), F.lit(None).cast("array<string>")
+    frame = F.array(F.struct(no_pos.alias("pos"), whole.alias("whole"), F.col("body").alias("raw"), no_fields.alias("fields")))
+    calls = F.transform(
+        "done_records",
+        lambda r, i: F.struct(i.alias("pos"), F.lit(None).cast("string").alias("whole"), r.alias("raw"), F.split(r, VT, -1).alias("fields")),
+    )
+    rows = split.select("cbridge", "fetched_at", F.inline(F.when(whole.isNotNull(), frame).otherwise(calls)))
+    rows = rows.select("*", *[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(RAW_FIELDS)])
+    reason = F.when(F.col("whole").isNotNull(), F.col("whole")).otherwise(reject_reason())
+    return rows.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select("cbridge", "fetched_at", "pos", "reason", "raw")
+
+
 def call_rejects(frames: DataFrame) -> DataFrame:
     """Frames rejected whole and single finished calls rejected for bad values."""
-    split = split_frames(frames)
-    calls = finished_calls(split).filter(F.col("reason").isNotNull())
-    return frame_rejects(split).unionByName(
-        calls.select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
-    )
+    return rejects(split_frames(frames))
 
 
 def decoded_calls_from_split(split: DataFrame) -> DataFrame:
@@ -176,12 +180,7 @@ def decoded_calls_from_split(split: DataFrame) -> DataFrame:
 def validate_calls(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split captured frames into good decoded calls and rejects with reasons."""
     split = split_frames(frames)
-    rejects = frame_rejects(split).unionByName(
-        finished_calls(split)
-        .filter(F.col("reason").isNotNull())
-        .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
-    )
-    return decoded_calls_from_split(split), rejects
+    return decoded_calls_from_split(split), rejects(split)
 
 
 def decoded_calls(frames: DataFrame) -> DataFrame:

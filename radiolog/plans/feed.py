@@ -338,11 +338,7 @@ def ingest_frames_into(
     """
     split = fr.split_frames(frames_df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = fr.frame_rejects(split).unionByName(
-            fr.finished_calls(split)
-            .filter(F.col("reason").isNotNull())
-            .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
-        )
+        rejects = fr.rejects(split)
         rejects = _anti_append(
             spark, rejects, rejects_path, schemas.CALL_REJECTS, [f.name for f in schemas.CALL_REJECTS.fields], "fetched_at"
         )

@@ -59,11 +59,7 @@ def ingest_micro_batch(
     (spilling to disk) for the micro-batch."""
     split = fr.split_frames(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = fr.frame_rejects(split).unionByName(
-            fr.finished_calls(split)
-            .filter(F.col("reason").isNotNull())
-            .select("cbridge", "fetched_at", "pos", "reason", F.col("record").alias("raw"))
-        )
+        rejects = fr.rejects(split)
         write_once(rejects, f"{rejects_path}/batch_id={batch_id}")
 
         feed.append_calls(spark, fr.decoded_calls_from_split(split), calls_path, stored_paths)

@@ -170,3 +170,11 @@ def test_long_routes_in_long_trips(spark, log, monkeypatch):
     got = {tuple(r.peers): (r.n_radios, r.n_trips) for r in network.roaming_routes(spark, root, support=3).collect()}
     assert got == routes_by_hand(stored_calls(spark, root), 3)
     assert max(map(len, got)) == 16
+
+
+def test_answers_across_hours(spark, log):
+    minutes = [(0, 1), (59, 2), (59.4, -1), (60.2, 3), (60.2, 2), (121, 1), (179.9, 3), (180.1, -1), (180.3, 1)]
+    root = log([(START + dt.timedelta(minutes=at), radio, 1, "s", 0.0) for at, radio in minutes])
+    found = network.answers(spark, root)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()  # no table beside the calls
+    assert {tuple(r) for r in found.collect()} == {(2, 3, 1), (1, 3, 1)}

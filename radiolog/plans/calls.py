@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiolog import schemas, sources
@@ -352,9 +352,19 @@ def radio_roaming(spark: SparkSession, root: str) -> DataFrame:
     return per_day.filter(F.col("n_peers") > 1)
 
 
-def materialize_call_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Rewrite the stored calls as the call table: no insertion id, the derived
-    talkgroup, partitioned by UTC ``call_date``.
+def call_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored calls as rows of the call table: no insertion id, the derived talkgroup and
+    the UTC ``call_date``."""
+    return call_log(spark, root).select(
+        *[c for c in schemas.CALL_COLUMNS if c not in ("talkgroup", "call_date")],
+        talkgroup("dest_group").alias("talkgroup"),
+        utc_date("time").alias("call_date"),
+    ).select(*schemas.CALL_COLUMNS)
+
+
+def materialize_call_table(spark: SparkSession, root: str, target: str | None = None, where: Column | None = None) -> DataFrame:
+    """Rewrite the stored calls, or those that meet ``where``, as the call table
+    (:func:`call_table_rows`), partitioned by ``call_date``.
 
     Each run publishes a new ``version=<UTC stamp>`` folder under ``target``, once it is
     written whole, and returns it; readers take the newest version (:func:`read_call_table`), so a
@@ -365,11 +375,8 @@ def materialize_call_table(spark: SparkSession, root: str, target: str | None =
     by ``radio_id`` so Parquet statistics skip files for single-radio lookups.
     """
     target = target or f"{sources.work_root(spark)}/calls"
-    calls = call_log(spark, root).select(
-        *[c for c in schemas.CALL_COLUMNS if c not in ("talkgroup", "call_date")],
-        talkgroup("dest_group").alias("talkgroup"),
-        utc_date("time").alias("call_date"),
-    ).select(*schemas.CALL_COLUMNS)
+    calls = call_table_rows(spark, root)
+    calls = calls if where is None else calls.filter(where)
     rows = calls.hint("rebalance", "call_date").sortWithinPartitions("call_date", "radio_id", "time")
     publish_version(spark, target, rows.write.partitionBy("call_date").parquet)
     return read_call_table(spark, target)

@@ -40,8 +40,22 @@ def _writes(rows: DataFrame) -> set[str]:
     return {re.sub(r".*part-\d+-([0-9a-f-]{36}).*", r"\1", path) for path in rows.inputFiles()}
 
 
+def _lay_out(rows: DataFrame, size: int, file_bytes: int) -> DataFrame:
+    """Deal out ``rows``, which take ``size`` bytes, so that a task writes one file of at most
+    about ``file_bytes`` or a few whole dates, and sort them along the curve. A date that fits
+    a file is never divided, so no task sorts more than it can write together."""
+    share = size / max(1, rows.count()) / file_bytes
+    dates = rows.groupBy("call_date").agg(F.ceil(F.count("*") * F.lit(share)).alias("_files"))
+    n_files = dates.agg(F.sum("_files")).first()[0] or 1
+    placed = _place_on_curve(rows).join(F.broadcast(dates), "call_date", "left")
+    placed = placed.withColumn("_cut", F.when(F.col("_files") > 1, F.col("_place")))
+    dealt = placed.repartitionByRange(max(1, min(n_files, math.ceil(8 * size / file_bytes))), "call_date", "_cut")
+    return dealt.sortWithinPartitions("call_date", "_place", "radio_id", "time").select(*schemas.CALL_COLUMNS)
+
+
 def compact_call_table(spark: SparkSession, target: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write the call table at ``target`` anew in files of about ``file_bytes``, and return it.
+    """Write the call table at ``target`` anew in files of about ``file_bytes``, or one for a
+    smaller date, and return it.
 
     Each date's calls are laid out along a curve through time of day and radio ID, so a file
     covers a short stretch of one and a narrow range of the other, and lookups by either, or
@@ -60,7 +74,5 @@ def compact_call_table(spark: SparkSession, target: str, file_bytes: int = FILE_
     if len(_writes(rows)) > 1:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         size = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
-        placed = _place_on_curve(rows).repartitionByRange(max(1, math.ceil(size / file_bytes)), "call_date", "_place")
-        ordered = placed.sortWithinPartitions("call_date", "_place", "radio_id", "time").select(*schemas.CALL_COLUMNS)
-        publish_version(spark, target, ordered.write.partitionBy("call_date").parquet)
+        publish_version(spark, target, _lay_out(rows, size, file_bytes).write.partitionBy("call_date").parquet)
     return read_call_table(spark, target)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,15 @@ def test_all_rows_stay_and_lookups_skip_files(spark, table):
     assert len(by_time) <= len(files) / 3 and len(by_radio) <= len(files) / 2 and len(both) <= len(files) / 6
 
 
+def test_dates_that_fit_a_file_stay_whole(spark, tmp_path):
+    target = f"{tmp_path}/calls"
+    first, second = (invented_calls(spark, 6000, seed, days=10) for seed in (1, 2))
+    folder = publish_version(spark, target, first.write.partitionBy("call_date").parquet)
+    second.write.mode("append").partitionBy("call_date").parquet(folder)
+    size = sum(f.stat().st_size for f in Path(folder).rglob("*.parquet"))
+    assert len(compact_call_table(spark, target, file_bytes=size // 4).inputFiles()) == 10
+
+
 def test_reruns_rewrite_only_for_new_calls(spark, table):
     compact_call_table(spark, table)
     version = newest_version(spark, table)

@@ -163,8 +163,7 @@ def test_routes(spark, sf01, log):
         assert root != small or max(map(len, got)) >= 5
 
 
-def test_long_routes_in_long_trips(spark, log, monkeypatch):
-    monkeypatch.setattr(network, "PART", 7)
+def test_long_routes_in_long_trips(spark, log):
     calls = [(START + dt.timedelta(minutes=10 * i), radio, 1 + i % 16, "s", 0.0) for radio in range(1, 4) for i in range(40)]
     root = log(calls)
     got = {tuple(r.peers): (r.n_radios, r.n_trips) for r in network.roaming_routes(spark, root, support=3).collect()}
